@@ -42,7 +42,7 @@ def unquote(field: Column) -> Column:
 def csv_fields(line: Column, sep: str = ",") -> Column:
     """The fields of a valid CSV line, unquoted; null when the line is not valid CSV."""
     field, s = _fields_regex(sep)
-    raw = F.regexp_extract_all(line, F.lit(r"(?d)(?:\A|" + s + ")(" + field + ")"), 1)
+    raw = F.regexp_extract_all(line, F.lit(r"(?d)(?:\A|(?<=" + s + "))(" + field + ")(?=" + s + r"|\z)"), 1)
     return F.when(is_csv(line, sep), F.transform(raw, unquote))
 
 

@@ -229,3 +229,104 @@ def write_delimited_text(spark: SparkSession, tables_dir: str, ip: str = "100.64
     write_delimited(rows.orderBy("hour"), out, "\t", single_file=True)
     back = read_delimited(spark, out, ["hour", "records"])
     return back.select("hour", F.col("records").cast("bigint").alias("records"))
+
+
+# Reference SQL (DuckDB) stating what the access queries return, over the landed tables.
+_SQL_FIELD = '("(?:[^"]|"")*"|[^",]*)'
+
+
+def _sql_unquote(x: str) -> str:
+    return f"""(CASE WHEN starts_with({x}, '"') THEN replace({x}[2:-2], '""', '"') ELSE {x} END)"""
+
+
+def _sql_value(x: str) -> str:
+    return f"(CASE WHEN {x} IN ('', 'NA') THEN NULL ELSE {x} END)"
+
+
+def _sql_time(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '[0-9]{{14}}') THEN try_strptime({x}, '%Y%m%d%H%M%S') END)"
+
+
+def _sql_int(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '-?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END)"
+
+
+def _access_records_cte() -> str:
+    groups = ",".join([_SQL_FIELD] * 10)
+    names = ", ".join(f"'f{i}'" for i in range(10))
+    vals = [_sql_value(_sql_unquote(f"f.f{i}")) for i in range(10)]
+    typed = [f"{_sql_time(vals[0])} AS stop_time", f"{_sql_time(vals[1])} AS start_time",
+             f"{vals[2]} AS client_ip", f"{vals[3]} AS access_unit", f"{vals[4]} AS hostname",
+             f"{_sql_int(vals[5])} AS input_bytes", f"{_sql_int(vals[6])} AS output_bytes",
+             f"{vals[7]} AS called_st_id", f"{vals[8]} AS session_id", f"{vals[9]} AS partition"]
+    return f"""access_parsed AS (
+  SELECT file_name, line_no, line, regexp_full_match(line, '{groups}') AS ok,
+         regexp_extract(line, '^{groups}$', [{names}]) AS f
+  FROM access_lines
+), access_records AS (
+  SELECT file_name, line_no, line, {", ".join(typed)}
+  FROM access_parsed WHERE ok AND {_sql_unquote("f.f0")} <> 'STOP_TIME'
+)"""
+
+
+ACCESS_RECORDS_CTE = _access_records_cte()
+
+INGEST_ACCESS_CSV_SQL = f"""WITH {ACCESS_RECORDS_CTE}
+SELECT file_name, line_no, stop_time, start_time, client_ip, access_unit, hostname, input_bytes, output_bytes,
+       called_st_id, session_id, partition FROM access_records"""
+
+ACCESS_INGEST_COUNTS_SQL = f"""WITH {ACCESS_RECORDS_CTE},
+first_fields AS (
+  SELECT file_name, line_no, {_sql_unquote("regexp_extract(line, '^" + _SQL_FIELD + "', 1)")} AS first
+  FROM access_lines
+)
+SELECT (SELECT count(*) FROM access_lines) AS lines,
+       (SELECT count(*) FROM access_records) AS records,
+       (SELECT count(*) FROM first_fields WHERE first = 'STOP_TIME') AS header_lines,
+       (SELECT count(*) FROM access_lines) - (SELECT count(*) FROM access_records)
+         - (SELECT count(*) FROM first_fields WHERE first = 'STOP_TIME') AS other_rejects,
+       (SELECT count(*) FROM access_records WHERE stop_time IS NULL) AS null_stop_time"""
+
+ACCESS_HOUR_PROFILE_SQL = f"""WITH {ACCESS_RECORDS_CTE}
+SELECT strftime(stop_time, '%H') AS hour, count(*) AS records FROM access_records
+WHERE client_ip = '100.64.0.1'
+  AND stop_time BETWEEN TIMESTAMP '2024-01-05 00:00:00' AND TIMESTAMP '2024-01-25 23:59:59'
+GROUP BY 1"""
+
+WRITE_DELIMITED_TEXT_SQL = ACCESS_HOUR_PROFILE_SQL
+
+ACCESS_MONTH_COUNTS_SQL = f"""WITH {ACCESS_RECORDS_CTE}
+SELECT strftime(stop_time, '%Y%m') AS month, count(*) AS records FROM access_records
+WHERE stop_time IS NOT NULL GROUP BY 1"""
+
+ACCESS_STOP_TIME_SORT_SQL = f"""WITH {ACCESS_RECORDS_CTE}
+SELECT file_name, line_no, stop_time, line FROM access_records"""
+
+ACCESS_ANONYMIZE_SQL = f"""WITH {ACCESS_RECORDS_CTE}
+SELECT stop_time, start_time, hostname, input_bytes, output_bytes, called_st_id, session_id, partition
+FROM access_records"""
+
+ACCESS_APN_BINS_SQL = f"""WITH {ACCESS_RECORDS_CTE}
+SELECT file_name, line_no, called_st_id AS bin FROM access_records"""
+
+ACCESS_DAILY_BYTES_BY_APN_SQL = f"""WITH {ACCESS_RECORDS_CTE}
+SELECT CAST(stop_time AS DATE) AS day, called_st_id AS apn, count(*) AS records,
+       CAST(sum(input_bytes) AS BIGINT) AS input_bytes, CAST(sum(output_bytes) AS BIGINT) AS output_bytes,
+       count(DISTINCT access_unit) AS subscribers
+FROM access_records WHERE stop_time IS NOT NULL GROUP BY 1, 2"""
+
+TOP_SUBSCRIBERS_BY_TRAFFIC_SQL = f"""WITH {ACCESS_RECORDS_CTE},
+per_unit AS (
+  SELECT access_unit, CAST(coalesce(sum(input_bytes), 0) + coalesce(sum(output_bytes), 0) AS BIGINT) AS traffic,
+         count(*) AS records
+  FROM access_records WHERE access_unit IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY traffic DESC, access_unit) AS INTEGER) AS rank, access_unit, traffic, records
+FROM per_unit ORDER BY traffic DESC, access_unit LIMIT 10"""
+
+ACCESS_HEAVY_CLIENT_IPS_SQL = f"""WITH {ACCESS_RECORDS_CTE},
+per_ip AS (SELECT client_ip, count(*) AS records FROM access_records WHERE client_ip IS NOT NULL GROUP BY 1)
+SELECT client_ip, records FROM per_ip WHERE records >= 0.01 * (SELECT sum(records) FROM per_ip)"""
+
+SEQUENCE_FILE_ROUNDTRIP_SQL = f"""WITH {ACCESS_RECORDS_CTE}
+SELECT coalesce(session_id, '') AS key, line AS value FROM access_records"""

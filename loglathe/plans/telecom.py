@@ -235,3 +235,15 @@ def copartitioned_join_full(spark: SparkSession, tables_dir: str, buckets: int =
     """Full outer join of the co-bucketed subscriber and access tables."""
     s_name, a_name = copartition(spark, tables_dir, buckets)
     return copartitioned_join(spark, s_name, a_name, "full")
+
+
+def shuffle_rows(spark: SparkSession, tables_dir: str, seed: int = 7, partitions: int = 10,
+                 output: str | None = None) -> DataFrame:
+    """Write every message record line in a seeded random order, as ``partitions`` files."""
+    from loglathe.operators.ordering import shuffle_rows as seeded_shuffle
+
+    lines = read_table(spark, tables_dir, "sms_records")
+    shuffled = seeded_shuffle(lines, seed, [F.col("file_name"), F.col("line_no")], partitions)
+    out = output_or_scratch(spark, output, "sms_shuffled")
+    shuffled.select(F.col("line").alias("value")).write.mode("overwrite").text(out)
+    return shuffled.select("file_name", "line_no", "line")
