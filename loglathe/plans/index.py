@@ -63,3 +63,18 @@ def access_index_refresh(spark: SparkSession, tables_dir: str, index_path: str,
     """Refresh a stored index against the current access lines; return the new entries."""
     version = indexing.refresh_index(_lines(spark, tables_dir), index_path, position)
     return spark.read.parquet(version + "/entries")
+
+
+# Reference SQL (DuckDB) for the lookups and the index contents.
+_F = '("(?:[^"]|"")*"|[^",]*)'
+_FIELD3 = f"""(CASE WHEN regexp_full_match(line, '{_F}(,{_F})*') AND regexp_full_match(line, '{_F},{_F},{_F},{_F}(,.*)?')
+  THEN (CASE WHEN starts_with(regexp_extract(line, '^{_F},{_F},{_F},{_F}', 4), '"')
+        THEN replace(regexp_extract(line, '^{_F},{_F},{_F},{_F}', 4)[2:-2], '""', '"')
+        ELSE regexp_extract(line, '^{_F},{_F},{_F},{_F}', 4) END) END)"""
+
+ACCESS_LOOKUP_SCAN_SQL = f"SELECT DISTINCT line FROM access_lines WHERE {_FIELD3} = '9900000000000'"
+ACCESS_INDEXED_LOOKUP_SQL = ACCESS_LOOKUP_SCAN_SQL
+ACCESS_INDEX_BUILD_SQL = f"""SELECT value, list_sort(list(DISTINCT file_name)) AS files
+FROM (SELECT {_FIELD3} AS value, file_name FROM access_lines) WHERE value <> '' GROUP BY value"""
+ACCESS_INDEX_REFRESH_SQL = ACCESS_INDEX_BUILD_SQL
+ACCESS_INDEX_FETCH_SQL = f"SELECT DISTINCT file_name FROM access_lines WHERE {_FIELD3} = '9900000000000'"

@@ -78,3 +78,12 @@ def pattern_query_job(spark: SparkSession, input_dir: str, output: str, path_reg
             raise ValueError("age must look like -N (older than N days) or +N (newer)")
     pattern_query(spark, input_dir, path_regex, regex, older, newer, today) \
         .write.mode("overwrite").text(output)
+
+
+# Reference SQL (DuckDB).
+READ_KEY_VALUE_SQL = """SELECT file_name, line_no,
+  CASE WHEN strpos(line, '=') > 0 THEN substr(line, 1, strpos(line, '=') - 1) ELSE line END AS key,
+  CASE WHEN strpos(line, '=') > 0 THEN substr(line, strpos(line, '=') + 1) END AS value
+FROM radius_lines"""
+
+GREP_LINES_SQL = "SELECT file_name, line_no, line FROM access_lines WHERE regexp_full_match(line, '.*,mms,.*')"

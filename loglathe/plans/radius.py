@@ -212,3 +212,94 @@ def radius_subscriber_hour_profile(spark: SparkSession, tables_dir: str, msisdn:
     kept = sessions.where(~F.col("derived_stop") | F.col("stop_epoch").between(F.lit(start), F.lit(end)))
     hour = F.date_format(epoch_to_wall(F.col("start_epoch")), "HH")
     return kept.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+# Reference SQL (DuckDB) for framing, parsing, filtering, pairing and the report.
+def _records_sql(max_bytes: int | None) -> str:
+    cap = f"WHERE strlen(record) <= {max_bytes}" if max_bytes is not None else ""
+    return f"""marked AS (
+  SELECT file_name, line_no, line,
+         regexp_full_match(line, '[A-Za-z]{{3}},\\s\\d{{2}}\\s[A-Za-z]{{3}}\\s\\d{{4}}\\s\\d{{2}}:\\d{{2}}:\\d{{2}}.*') AS hdr
+  FROM radius_lines
+), keyed AS (
+  SELECT *, coalesce(max(CASE WHEN hdr THEN line_no END) OVER (PARTITION BY file_name ORDER BY line_no
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS k
+  FROM marked
+), framed AS (
+  SELECT file_name, min(line_no) AS line_no, string_agg(line, chr(10) ORDER BY line_no) AS record
+  FROM keyed WHERE NOT hdr GROUP BY file_name, k
+), records AS (SELECT * FROM framed {cap})"""
+
+
+def _attr_sql(name: str) -> str:
+    pat = "(?m)^[ \\t\\r\\f\\x0B]*" + name + " *=([^\\n]*)$"
+    raw = f"regexp_extract_all(record, '{pat}', 1)"
+    return f"nullif(regexp_replace({raw}[-1], '\\s', '', 'g'), '')"
+
+
+def _events_sql() -> str:
+    cols = ", ".join(f"{_attr_sql(n)} AS {c}" for n, c in ATTRIBUTES)
+    return f"""{_records_sql(None)},
+parsed AS (SELECT file_name, line_no, {cols} FROM records),
+events AS (SELECT * FROM parsed WHERE session_id IS NOT NULL)"""
+
+
+def _int_sql(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '-?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END)"
+
+
+def _filtered_sql(by: str = "all", value: str | None = None, lo: int = ALL_FROM, hi: int = ALL_TO) -> str:
+    target = {"all": "TRUE", "msisdn": f"msisdn = '{value}'", "ip": f"ip = '{value}'"}[by]
+    ts = _int_sql("event_timestamp")
+    return f"""{_events_sql()},
+filtered AS (
+  SELECT *, upper(status_type) AS event_type, {ts} AS ts FROM events
+  WHERE lower(status_type) IN ('start', 'stop') AND {target}
+    AND CASE WHEN lower(status_type) = 'start' THEN coalesce({ts} BETWEEN {lo} AND {hi}, false)
+             ELSE coalesce({ts} BETWEEN {lo} AND {hi}, {ts} IS NULL) END
+)"""
+
+
+def _sessions_sql(by: str = "all", value: str | None = None, lo: int = ALL_FROM, hi: int = ALL_TO) -> str:
+    d = _int_sql("session_time")
+    return f"""{_filtered_sql(by, value, lo, hi)},
+stops AS (SELECT *, coalesce(ts, 0) AS b, coalesce({d}, 0) AS d,
+                 row_number() OVER (PARTITION BY session_id ORDER BY coalesce(ts, 0) DESC, file_name, line_no) AS rn
+          FROM filtered WHERE event_type = 'STOP'),
+starts AS (SELECT session_id, min(ts) AS a FROM filtered WHERE event_type = 'START' GROUP BY 1),
+paired AS (SELECT s.*, coalesce(st.a, 0) AS a FROM stops s LEFT JOIN starts st USING (session_id) WHERE rn = 1),
+sessions AS (
+  SELECT session_id, CASE WHEN b = 0 THEN a WHEN a = 0 THEN b - d ELSE a END AS start_epoch,
+         CASE WHEN b = 0 THEN a + d ELSE b END AS stop_epoch, b = 0 AS derived_stop,
+         ip, unit, nas_identifier, input_octets, output_octets, msisdn
+  FROM paired WHERE CASE WHEN b = 0 THEN a <> 0 AND d <> 0 WHEN a = 0 THEN d <> 0 ELSE TRUE END
+)"""
+
+
+RADIUS_RECORD_FRAMING_SQL = f"WITH {_records_sql(2048)} SELECT file_name, line_no, record FROM records"
+RADIUS_PARSE_EVENTS_SQL = f"WITH {_events_sql()} SELECT * FROM events"
+RADIUS_FILTER_EVENTS_SQL = f"WITH {_filtered_sql()} SELECT * EXCLUDE (ts) FROM filtered"
+RADIUS_EVENT_COUNTS_SQL = f"WITH {_filtered_sql()} SELECT event_type, count(*) AS events FROM filtered GROUP BY 1"
+RADIUS_PAIR_SESSIONS_SQL = f"""WITH {_sessions_sql()} SELECT session_id, start_epoch, stop_epoch, ip, unit,
+  nas_identifier, input_octets, output_octets, msisdn FROM sessions"""
+RADIUS_SESSIONS_STREAM_SQL = f"""WITH {_sessions_sql("all", None, 0, 9999999999)} SELECT session_id, start_epoch,
+  stop_epoch, ip, unit, nas_identifier, input_octets, output_octets, msisdn FROM sessions"""
+
+
+def _report_sql(by: str = "all", value: str | None = None, lo: int = ALL_FROM, hi: int = ALL_TO) -> str:
+    def fmt(x: str) -> str:
+        return f"strftime(make_timestamp({x} * 1000000), '%d/%m/%Y %H:%M:%S')"
+
+    return f"""WITH {_sessions_sql(by, value, lo, hi)},
+kept AS (SELECT * FROM sessions WHERE NOT derived_stop OR stop_epoch BETWEEN {lo} AND {hi})
+SELECT coalesce({fmt("start_epoch")}, 'NA') AS START_TIME, coalesce({fmt("stop_epoch")}, 'NA') AS STOP_TIME,
+       coalesce(ip, 'NA') AS IP, coalesce(unit, 'NA') AS UNIT, coalesce(nas_identifier, 'NA') AS HOSTNAME,
+       coalesce(input_octets, 'NA') AS INPUT, coalesce(output_octets, 'NA') AS OUTPUT,
+       coalesce(msisdn, 'NA') AS MSISDN, coalesce(session_id, 'NA') AS SESSION_ID
+FROM kept"""
+
+
+RADIUS_SESSION_REPORT_SQL = _report_sql()
+RADIUS_SUBSCRIBER_HOUR_PROFILE_SQL = f"""WITH {_sessions_sql("msisdn", "9900000000000")},
+kept AS (SELECT * FROM sessions WHERE NOT derived_stop OR stop_epoch BETWEEN {ALL_FROM} AND {ALL_TO})
+SELECT strftime(make_timestamp(start_epoch * 1000000), '%H') AS hour, count(*) AS sessions FROM kept GROUP BY 1"""

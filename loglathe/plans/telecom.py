@@ -247,3 +247,84 @@ def shuffle_rows(spark: SparkSession, tables_dir: str, seed: int = 7, partitions
     out = output_or_scratch(spark, output, "sms_shuffled")
     shuffled.select(F.col("line").alias("value")).write.mode("overwrite").text(out)
     return shuffled.select("file_name", "line_no", "line")
+
+
+# Reference SQL (DuckDB) stating what the call, message, subscriber and join queries return.
+CDR_RECORD_TYPE_COUNTS_SQL = """SELECT CASE WHEN regexp_full_match(line, '[^,]+,([0-9]+),(.*)')
+       THEN CAST(CAST(regexp_extract(line, '^[^,]+,([0-9]+),', 1) AS HUGEINT) AS VARCHAR) ELSE 'UNKNOWN' END
+       AS record_type, count(*) AS records
+FROM call_records GROUP BY 1"""
+
+SMS_STATUS_COUNTS_SQL = """WITH f AS (SELECT string_split(line, ';') AS p FROM sms_records)
+SELECT coalesce(len(p) >= 2 AND p[2] = '1', false) AS is_sms,
+       CASE WHEN len(p) >= 2 AND p[2] = '1' AND len(p) >= 5 THEN p[5] END AS status, count(*) AS records
+FROM f GROUP BY 1, 2"""
+
+_SUB_FIELD = '("(?:[^"]|"")*"|[^",]*)'
+
+
+def _sub_unquote(x: str) -> str:
+    return f"""(CASE WHEN starts_with({x}, '"') THEN replace({x}[2:-2], '""', '"') ELSE {x} END)"""
+
+
+SUBSCRIBER_RECORDS_CTE = f"""sub_parsed AS (
+  SELECT file_name, line_no, line,
+         regexp_full_match(line, '{_SUB_FIELD},{_SUB_FIELD},{_SUB_FIELD}') AND line <> 'msisdn,name,birth_date' AS ok,
+         regexp_extract(line, '^{_SUB_FIELD},{_SUB_FIELD},{_SUB_FIELD}$', ['a', 'b', 'c']) AS f
+  FROM subscribers
+), sub_fields AS (
+  SELECT file_name, line_no, line, nullif({_sub_unquote("f.a")}, '') AS msisdn, nullif({_sub_unquote("f.b")}, '') AS name,
+         nullif({_sub_unquote("f.c")}, '') AS birth_date
+  FROM sub_parsed WHERE ok
+), subscriber_records AS (
+  SELECT *, CASE WHEN regexp_matches(birth_date, '^[0-9]+-') THEN TRY_CAST(regexp_extract(birth_date, '^([0-9]+)-', 1) AS INTEGER) END AS birth_year
+  FROM sub_fields
+)"""
+
+INGEST_SUBSCRIBERS_SQL = f"""WITH {SUBSCRIBER_RECORDS_CTE}
+SELECT file_name, line_no, msisdn, name, birth_date, birth_year FROM subscriber_records"""
+
+
+def _join_sql(how: str, ip_filter: bool = True, subscriber_filter: str = "TRUE") -> str:
+    from loglathe.plans.access import ACCESS_RECORDS_CTE
+
+    acc_where = "client_ip = '100.64.0.1'" if ip_filter else "TRUE"
+    head = f"""WITH {ACCESS_RECORDS_CTE}, {SUBSCRIBER_RECORDS_CTE},
+s AS (SELECT msisdn, line AS subscriber_line FROM subscriber_records WHERE {subscriber_filter}),
+a AS (SELECT access_unit, line AS access_line FROM access_records WHERE {acc_where})
+"""
+    if how == "anti":
+        return head + """SELECT subscriber_line, NULL AS access_line FROM s
+  WHERE msisdn IS NULL OR msisdn NOT IN (SELECT access_unit FROM a WHERE access_unit IS NOT NULL)
+UNION ALL
+SELECT NULL AS subscriber_line, access_line FROM a
+  WHERE access_unit IS NULL OR access_unit NOT IN (SELECT msisdn FROM s WHERE msisdn IS NOT NULL)"""
+    kind = {"inner": "INNER", "left": "LEFT", "right": "RIGHT", "full": "FULL OUTER"}[how]
+    return head + f"SELECT subscriber_line, access_line FROM s {kind} JOIN a ON s.msisdn = a.access_unit"
+
+
+SUBSCRIBER_ACCESS_JOIN_INNER_SQL = _join_sql("inner")
+SUBSCRIBER_ACCESS_JOIN_LEFT_SQL = _join_sql("left")
+SUBSCRIBER_ACCESS_JOIN_RIGHT_SQL = _join_sql("right")
+SUBSCRIBER_ACCESS_JOIN_FULL_SQL = _join_sql("full")
+SUBSCRIBER_ACCESS_JOIN_ANTI_SQL = _join_sql("anti")
+BLOOM_SUBSCRIBER_ACCESS_JOIN_SQL = _join_sql("inner", False, "birth_year < 1970")
+BLOOM_SUBSCRIBER_ACCESS_JOIN_FULL_SQL = _join_sql("full", False, "birth_year < 1970")
+COPARTITIONED_JOIN_INNER_SQL = _join_sql("inner", False)
+COPARTITIONED_JOIN_FULL_SQL = _join_sql("full", False)
+
+
+def _enrich_sql(how: str) -> str:
+    from loglathe.plans.access import ACCESS_RECORDS_CTE
+
+    return f"""WITH {ACCESS_RECORDS_CTE}, {SUBSCRIBER_RECORDS_CTE},
+d AS (SELECT msisdn, arg_max(name, (file_name, line_no)) AS name, arg_max(birth_date, (file_name, line_no)) AS birth_date
+      FROM subscriber_records WHERE msisdn IS NOT NULL GROUP BY 1)
+SELECT a.file_name, a.line_no, a.line AS access_line, d.name, d.birth_date
+FROM access_records a {how} JOIN d ON a.access_unit = d.msisdn"""
+
+
+REPLICATED_ACCESS_ENRICH_INNER_SQL = _enrich_sql("INNER")
+REPLICATED_ACCESS_ENRICH_LEFT_SQL = _enrich_sql("LEFT")
+
+SHUFFLE_ROWS_SQL = "SELECT file_name, line_no, line FROM sms_records"
