@@ -21,18 +21,21 @@ from pyspark.sql import functions as F
 from loglathe.functions.text import full_match
 
 
+_SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
+
+
 def qualified_root(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of a folder, ending in ``/``."""
+    """The path part (no scheme or authority) of a folder's qualified URI, ending in ``/``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toUri().toString().rstrip("/") + "/"
+    return fs.makeQualified(hpath).toUri().getPath().rstrip("/") + "/"
 
 
 def relative_name(spark: SparkSession, root: str) -> Column:
     """The scanned file's path relative to ``root``."""
     prefix = qualified_root(spark, root)
-    path = F.col("_metadata.file_path")
+    path = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "")
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
