@@ -219,9 +219,14 @@ def copartition_tables(spark: SparkSession, tables_dir: str, buckets: int = 10,
 
 
 def copartitioned_join(spark: SparkSession, s_name: str, a_name: str, how: str) -> DataFrame:
-    """Join the two bucketed tables on subscriber number; the plan has no exchange."""
+    """Join the two bucketed tables on subscriber number with a merge join over matching buckets.
+
+    Both tables carry the same bucket spec on the join key, so the sort-merge
+    join reads bucket ``i`` of each side in task ``i`` with no exchange; the
+    merge hint keeps the planner from broadcasting a side instead.
+    """
     s = spark.table(s_name)
-    a = spark.table(a_name)
+    a = spark.table(a_name).hint("merge")
     return s.join(a, s["msisdn"] == a["access_unit"], how).select("subscriber_line", "access_line")
 
 

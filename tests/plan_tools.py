@@ -6,13 +6,14 @@ def nodes(df):
 
     def walk(p):
         yield p
+        name = p.nodeName()
+        if name == "AdaptiveSparkPlan":
+            yield from walk(p.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from walk(p.plan())
         it = p.children().iterator()
         while it.hasNext():
             yield from walk(it.next())
-        if p.nodeName() in ("AdaptiveSparkPlan",):
-            yield from walk(p.executedPlan())
-        if p.nodeName().startswith("ShuffleQueryStage") or p.nodeName().startswith("BroadcastQueryStage"):
-            yield from walk(p.plan())
     return list(walk(plan))
 
 
