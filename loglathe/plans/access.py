@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.csv import csv_fields, decimal_integer, first_field, is_csv, null_if_missing
 from loglathe.functions.time import compact_time
-from loglathe.operators.ordering import shuffle_rows, top_k, total_order_sort
+from loglathe.operators import ordering
+from loglathe.operators.ordering import top_k, total_order_sort
 from loglathe.plans.common import output_or_scratch, write_split_outcome
 from loglathe.sources.sinks import read_delimited, read_sequence_file, write_delimited, write_sequence_file
 from loglathe.sources.tables import read_table
@@ -155,7 +156,7 @@ def access_anonymize(spark: SparkSession, tables_dir: str, seed: int = 7, partit
                      output: str | None = None) -> DataFrame:
     """Drop client IP and subscriber number and write the rows in a seeded random order."""
     records = access_records(_lines(spark, tables_dir), keep_line=False)
-    shuffled = shuffle_rows(records, seed, [F.col("file_name"), F.col("line_no")], partitions).select(*ANONYMIZED)
+    shuffled = ordering.shuffle_rows(records, seed, [F.col("file_name"), F.col("line_no")], partitions).select(*ANONYMIZED)
     out = output_or_scratch(spark, output, "access_anonymized")
     shuffled.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -13,7 +13,8 @@ from loglathe.operators.binning import tag_and_keyword_bins
 from loglathe.operators.bloom import BloomFilter, build_bloom, load_bloom, rows_with_member_token
 from loglathe.operators.filters import sample_percent
 from loglathe.operators.nesting import attach, children_by_parent
-from loglathe.operators.ordering import shuffle_rows, top_k
+from loglathe.operators import ordering
+from loglathe.operators.ordering import top_k
 from loglathe.operators.summaries import histogram, histogram_median_stddev, median_stddev
 from loglathe.plans.common import output_or_scratch, write_split_outcome
 from loglathe.sources.tables import read_table
@@ -255,7 +256,7 @@ def question_threads(spark: SparkSession, tables_dir: str, output: str | None =
 
 def anonymized_comments(c: DataFrame, seed: int, partitions: int) -> DataFrame:
     kept = c.where(F.col("creation_date").isNotNull())
-    shuffled = shuffle_rows(kept, seed, [F.col("file_name"), F.col("line_no")], partitions)
+    shuffled = ordering.shuffle_rows(kept, seed, [F.col("file_name"), F.col("line_no")], partitions)
     return shuffled.select("post_id", "score", "text", F.to_date("creation_date").alias("creation_date"))
 
 
