@@ -40,10 +40,15 @@ def unquote(field: Column) -> Column:
 
 
 def csv_fields(line: Column, sep: str = ",") -> Column:
-    """The fields of a valid CSV line, unquoted; null when the line is not valid CSV."""
+    """The fields of a valid CSV line, unquoted; null when the line is not valid CSV.
+
+    A line without any quote is always valid and its fields are a plain split
+    (the common, cheap case); quoted lines are validated and split by regex.
+    """
     field, s = _fields_regex(sep)
     raw = F.regexp_extract_all(line, F.lit(r"(?d)(?:\A|(?<=" + s + "))(" + field + ")(?=" + s + r"|\z)"), 1)
-    return F.when(is_csv(line, sep), F.transform(raw, unquote))
+    quoted = F.when(is_csv(line, sep), F.transform(raw, unquote))
+    return F.when(~line.contains('"'), F.split(line, s, -1)).otherwise(quoted)
 
 
 def first_field(line: Column, sep: str = ",") -> Column:

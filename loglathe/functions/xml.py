@@ -19,25 +19,34 @@ CORRUPT = "_corrupt_record"
 _ROW_SHAPE = r"(?s)\A\s*<row(?:\s[^<]*)?/>\s*\z"
 
 
-def parse_xml_row(line: Column, attributes: Iterable[str]) -> Column:
-    """A struct of the named attributes as text, plus ``ok``.
-
-    ``ok`` is true when the line is a well-formed ``row`` element holding only
-    attributes; absent attributes are null.
-    """
-    names = list(attributes)
-    schema = StructType([StructField("_" + a, StringType()) for a in names]
+def xml_row_struct(line: Column, attributes: Iterable[str]) -> Column:
+    """``from_xml`` of a row line: ``_<attribute>`` text fields plus the corrupt-record field."""
+    schema = StructType([StructField("_" + a, StringType()) for a in attributes]
                         + [StructField(CORRUPT, StringType())])
-    parsed = F.from_xml(line, schema, {
+    return F.from_xml(line, schema, {
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": CORRUPT,
         "ignoreSurroundingSpaces": "false",
         "attributePrefix": "_",
         "rowTag": "row",
     })
-    ok = line.rlike(_ROW_SHAPE) & parsed.isNotNull() & parsed[CORRUPT].isNull()
-    fields = [F.when(ok, parsed["_" + a]).alias(a) for a in names]
-    return F.struct(ok.alias("ok"), *fields)
+
+
+def is_xml_row(line: Column, parsed: Column) -> Column:
+    """True when the line is one well-formed ``row`` element holding only attributes."""
+    return line.rlike(_ROW_SHAPE) & parsed.isNotNull() & parsed[CORRUPT].isNull()
+
+
+def parse_xml_row(line: Column, attributes: Iterable[str]) -> Column:
+    """A struct of ``ok`` and the named attributes as text (absent attributes are null).
+
+    For many rows, parse once with :func:`xml_row_struct` and derive the
+    fields from that column, as ``from_xml`` has no generated code.
+    """
+    names = list(attributes)
+    parsed = xml_row_struct(line, names)
+    ok = is_xml_row(line, parsed)
+    return F.struct(ok.alias("ok"), *[F.when(ok, parsed["_" + a]).alias(a) for a in names])
 
 
 def escape_attribute(col: Column) -> Column:

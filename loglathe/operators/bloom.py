@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
@@ -44,19 +44,25 @@ def _positions(member: Column, m: int, k: int) -> list[Column]:
 
 
 def build_bloom(members: DataFrame, col: str, n: int, p: float, path: str) -> BloomFilter:
-    """Build and store the filter of the distinct non-null values of ``col``."""
+    """Build and store the filter of the distinct non-null values of ``col``.
+
+    One job: distinct members (counted by an observation on the way), their
+    ``k`` bit positions, and one ``bit_or`` per 64-bit word. Words with no bit
+    set join the same aggregation as zeros, so the stored table is dense.
+    """
     spark = members.sparkSession
     m, k = bloom_size(n, p)
-    distinct = members.select(F.col(col).cast("string").alias("member")).where(F.col("member").isNotNull()).distinct()
+    obs = Observation("bloom_members")
+    distinct = members.select(F.col(col).cast("string").alias("member")).where(F.col("member").isNotNull()) \
+        .distinct().observe(obs, F.count(F.lit(1)).alias("members"))
     pos = distinct.select(F.explode(F.array(*_positions(F.col("member"), m, k))).alias("pos"))
-    set_words = pos.groupBy((F.col("pos") / 64).cast("bigint").alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("pos") % 64).cast("int")))
-        .alias("bits"))
-    n_words = (m + 63) // 64
-    dense = spark.range(n_words).withColumnRenamed("id", "word") \
-        .join(set_words, "word", "left").select("word", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits"))
+    set_bits = pos.select((F.col("pos") / 64).cast("bigint").alias("word"),
+                          F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("pos") % 64).cast("int"))
+                          .alias("bit"))
+    zeros = spark.range((m + 63) // 64).select(F.col("id").alias("word"), F.lit(0).cast("bigint").alias("bit"))
+    dense = set_bits.unionByName(zeros).groupBy("word").agg(F.bit_or("bit").alias("bits"))
     dense.write.mode("overwrite").parquet(f"{path}/words")
-    count = distinct.count()
+    count = int(obs.get["members"])
     spark.createDataFrame([(count, m, k)], "members bigint, num_bits bigint, num_hashes int") \
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
     return BloomFilter(path, count, m, k)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.functions.csv import csv_fields, decimal_integer, first_field, is_csv, null_if_missing
+from loglathe.functions.csv import csv_fields, decimal_integer, first_field, null_if_missing
+from loglathe.functions.staging import with_evaluated_once
 from loglathe.functions.time import compact_time
 from loglathe.operators import ordering
 from loglathe.operators.ordering import top_k, total_order_sort
@@ -26,36 +27,52 @@ HEADER_FIRST_FIELD = "STOP_TIME"
 MISSING = ("", "NA")
 
 
+def _record_flag(fields: Column) -> Column:
+    return fields.isNotNull() & (F.size(fields) == 10) & (F.get(fields, 0) != F.lit(HEADER_FIRST_FIELD))
+
+
+def _reason(line: Column, fields: Column) -> Column:
+    return (F.when(first_field(line) == F.lit(HEADER_FIRST_FIELD), F.lit("header"))
+            .when(fields.isNull(), F.lit("malformed_csv"))
+            .when(F.size(fields) != 10, F.lit("field_count")))
+
+
+def _split_once(lines: DataFrame) -> DataFrame:
+    """Split every line once; ``_s0``..``_s9`` hold the ten fields with missing markers as null.
+
+    The normalised fields are their own projection so that later typed
+    expressions refer to them instead of repeating them, which keeps the
+    generated code of the stage small enough to be compiled.
+    """
+    once = with_evaluated_once(lines, csv_fields(F.col("line")), "_f", ["file_name", "line_no", "line"])
+    return once.select("file_name", "line_no", "line", "_f",
+                       F.coalesce(_record_flag(F.col("_f")), F.lit(False)).alias("_rec"),
+                       *[null_if_missing(F.get(F.col("_f"), i), MISSING).alias(f"_s{i}") for i in range(10)])
+
+
+def _typed_fields() -> list[Column]:
+    s = [F.col(f"_s{i}") for i in range(10)]
+    return [compact_time(s[0]), compact_time(s[1]), s[2], s[3], s[4],
+            decimal_integer(s[5]), decimal_integer(s[6]), s[7], s[8], s[9]]
+
+
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """Typed access fields for every line, with ``is_record`` and ``reject_reason``.
 
-    Keeps ``file_name``, ``line_no`` and ``line`` of the input.
+    Keeps ``file_name``, ``line_no`` and ``line`` of the input; typed fields
+    are null on rejects.
     """
-    fields = csv_fields(F.col("line"))
-    n = F.size(fields)
-    first = first_field(F.col("line"))
-    is_record = fields.isNotNull() & (n == 10) & (F.get(fields, 0) != F.lit(HEADER_FIRST_FIELD))
-    reason = (F.when(first == F.lit(HEADER_FIRST_FIELD), F.lit("header"))
-              .when(~is_csv(F.col("line")), F.lit("malformed_csv"))
-              .when(n != 10, F.lit("field_count")))
-
-    def field(i: int) -> Column:
-        return null_if_missing(F.get(F.col("_f"), i), MISSING)
-
-    typed = [compact_time(field(0)), compact_time(field(1)), field(2), field(3), field(4),
-             decimal_integer(field(5)), decimal_integer(field(6)), field(7), field(8), field(9)]
-    staged = lines.select("file_name", "line_no", "line", fields.alias("_f"), is_record.alias("_rec"),
-                          reason.alias("_reason"))
-    return staged.select("file_name", "line_no", "line",
-                         F.coalesce(F.col("_rec"), F.lit(False)).alias("is_record"),
-                         F.when(~F.coalesce(F.col("_rec"), F.lit(False)), F.col("_reason")).alias("reject_reason"),
-                         *[F.when(F.col("_rec"), c).alias(name) for c, name in zip(typed, ACCESS_FIELDS)])
+    staged = _split_once(lines)
+    return staged.select("file_name", "line_no", "line", F.col("_rec").alias("is_record"),
+                         F.when(~F.col("_rec"), _reason(F.col("line"), F.col("_f"))).alias("reject_reason"),
+                         *[F.when(F.col("_rec"), c).alias(name) for c, name in zip(_typed_fields(), ACCESS_FIELDS)])
 
 
 def access_records(lines: DataFrame, keep_line: bool = True) -> DataFrame:
     """The access records (valid ten-field lines), typed, with the line text when asked."""
-    parsed = parse_access_lines(lines).where("is_record")
-    return parsed.select(*RECORD_COLUMNS, *(["line"] if keep_line else []))
+    staged = _split_once(lines).where("_rec")
+    return staged.select("file_name", "line_no", *[c.alias(n) for c, n in zip(_typed_fields(), ACCESS_FIELDS)],
+                         *(["line"] if keep_line else []))
 
 
 def ingest_counts_metrics() -> list[Column]:

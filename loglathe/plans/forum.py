@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglathe.functions.staging import with_evaluated_once
 from loglathe.functions.text import comma_tokens, whitespace_tokens
 from loglathe.functions.time import iso_millis_time
-from loglathe.functions.xml import element, parse_xml_row
+from loglathe.functions.xml import element, is_xml_row, xml_row_struct
 from loglathe.operators.binning import tag_and_keyword_bins
 from loglathe.operators.bloom import BloomFilter, build_bloom, load_bloom, rows_with_member_token
 from loglathe.operators.filters import sample_percent
@@ -44,10 +45,13 @@ def _typed(value: Column, kind: str) -> Column:
 
 def parse_rows(lines: DataFrame, attrs: list[tuple[str, str, str]]) -> DataFrame:
     """Typed columns for every line plus ``is_row``; keeps ``file_name``, ``line_no`` and ``line``."""
-    parsed = lines.select("file_name", "line_no", "line",
-                          parse_xml_row(F.col("line"), [a for a, _, _ in attrs]).alias("_x"))
-    return parsed.select("file_name", "line_no", "line", F.col("_x.ok").alias("is_row"),
-                         *[_typed(F.col("_x")[a], kind).alias(name) for a, name, kind in attrs])
+    parsed = with_evaluated_once(lines, xml_row_struct(F.col("line"), [a for a, _, _ in attrs]), "_x",
+                                 ["file_name", "line_no", "line"])
+    ok = F.coalesce(is_xml_row(F.col("line"), F.col("_x")), F.lit(False))
+    flagged = parsed.select("file_name", "line_no", "line", "_x", ok.alias("is_row"))
+    return flagged.select("file_name", "line_no", "line", "is_row",
+                          *[F.when(F.col("is_row"), _typed(F.col("_x")["_" + a], kind)).alias(name)
+                            for a, name, kind in attrs])
 
 
 def rows_of(lines: DataFrame, attrs) -> DataFrame:
