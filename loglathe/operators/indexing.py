@@ -13,13 +13,16 @@ or line count), so the answer always equals a full scan of the current data.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.csv import csv_fields
 from loglathe.sources.sinks import hadoop_fs
 
-MAX_LISTED_FILES = 1_000_000
+MAX_LISTED_FILES = 100_000
+log = logging.getLogger("loglathe.indexing")
 
 
 def field_at(line: Column, position: int) -> Column:
@@ -106,11 +109,17 @@ def stale_files(current: DataFrame, stored: DataFrame) -> DataFrame:
     return current.join(stored, ["file_name", "file_mtime", "line_count"], "left_anti")
 
 
-def _names(df: DataFrame) -> list[str]:
-    rows = df.select("file_name").distinct().limit(MAX_LISTED_FILES + 1).collect()
-    if len(rows) > MAX_LISTED_FILES:
-        raise ValueError("too many files to list; rebuild the index")
-    return [r[0] for r in rows]
+def restrict_to_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of the listed files only.
+
+    A short list is collected (file names only) and becomes an ``IN`` filter
+    that the scan can use to skip data; a long list is applied exactly with a
+    semi join instead.
+    """
+    names = [r[0] for r in files.select("file_name").distinct().limit(MAX_LISTED_FILES + 1).collect()]
+    if len(names) <= MAX_LISTED_FILES:
+        return lines.where(F.col("file_name").isin(names)) if names else lines.where(F.lit(False))
+    return lines.join(files.select("file_name").distinct(), "file_name", "left_semi")
 
 
 def indexed_lookup(spark: SparkSession, lines: DataFrame, index_path: str, position: int,
@@ -127,11 +136,14 @@ def indexed_lookup(spark: SparkSession, lines: DataFrame, index_path: str, posit
     _, stored = read_index(spark, index_path)
     listed = fetch(spark, index_path, value)
     wanted = listed.unionByName(stale_files(current, stored).select("file_name")) \
-        .join(current.select("file_name"), "file_name", "left_semi")
-    names = _names(wanted)
-    if not names:
-        return lines.where(F.lit(False)).select("line"), 0, total
-    return scan_lookup(lines.where(F.col("file_name").isin(names)), position, value), len(names), total
+        .join(current.select("file_name"), "file_name", "left_semi").distinct().persist()
+    try:
+        read = wanted.count()
+        result = scan_lookup(restrict_to_files(lines, wanted), position, value)
+    finally:
+        wanted.unpersist()
+    log.info("indexed lookup read %d of %d files", read, total)
+    return result, read, total
 
 
 def refresh_index(lines: DataFrame, index_path: str, position: int) -> str:
@@ -148,10 +160,7 @@ def refresh_index(lines: DataFrame, index_path: str, position: int) -> str:
     gone = stored.join(current.select("file_name"), "file_name", "left_anti").select("file_name")
     drop = fresh.select("file_name").unionByName(gone)
     kept = entries.select("value", F.explode("files").alias("file_name")).join(drop, "file_name", "left_anti")
-    names = _names(fresh)
-    rescanned = index_entries(lines.where(F.col("file_name").isin(names)), position) if names else None
-    all_entries = kept.select("value", "file_name")
-    if rescanned is not None:
-        all_entries = all_entries.unionByName(rescanned)
+    rescanned = index_entries(restrict_to_files(lines, fresh), position)
+    all_entries = kept.select("value", "file_name").unionByName(rescanned)
     files = stored.join(drop, "file_name", "left_anti").unionByName(fresh)
     return _write_version(spark, index_path, _grouped(all_entries), files)

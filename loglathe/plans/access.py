@@ -179,13 +179,26 @@ def access_anonymize(spark: SparkSession, tables_dir: str, seed: int = 7, partit
     return spark.read.parquet(out)
 
 
+def write_apn_bins(records: DataFrame, output: str) -> dict:
+    """Write each record's original line into the folder of its verbatim access point name.
+
+    Returns the number of records per bin (``None`` for the null bin), read
+    from the written folders' row counts rather than by rescanning the input.
+    """
+    binned = records.select("file_name", "line_no", "line", F.col("called_st_id").alias("bin"))
+    binned.write.mode("overwrite").partitionBy("bin").parquet(output)
+    counts = binned.sparkSession.read.schema(_BIN_SCHEMA).parquet(output).groupBy("bin").count()
+    return {r["bin"]: int(r["count"]) for r in counts.collect()}
+
+
+_BIN_SCHEMA = "file_name string, line_no bigint, line string, bin string"
+
+
 def access_apn_bins(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Route every record's original line into one folder per verbatim access point name."""
-    records = access_records(_lines(spark, tables_dir)).withColumn("bin", F.col("called_st_id"))
     out = output_or_scratch(spark, output, "access_apn_bins")
-    records.select("file_name", "line_no", "line", "bin").write.mode("overwrite").partitionBy("bin").parquet(out)
-    return spark.read.schema("file_name string, line_no bigint, line string, bin string").parquet(out) \
-        .select("file_name", "line_no", "bin")
+    write_apn_bins(access_records(_lines(spark, tables_dir)), out)
+    return spark.read.schema(_BIN_SCHEMA).parquet(out).select("file_name", "line_no", "bin")
 
 
 def access_daily_bytes_by_apn(spark: SparkSession, tables_dir: str) -> DataFrame:

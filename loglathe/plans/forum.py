@@ -15,7 +15,7 @@ from loglathe.operators.bloom import BloomFilter, build_bloom, load_bloom, rows_
 from loglathe.operators.filters import sample_percent
 from loglathe.operators.nesting import attach, children_by_parent
 from loglathe.operators import ordering
-from loglathe.operators.ordering import top_k
+from loglathe.operators.ordering import dense_index, top_k
 from loglathe.operators.summaries import histogram, histogram_median_stddev, median_stddev
 from loglathe.plans.common import output_or_scratch, write_split_outcome
 from loglathe.sources.tables import read_table
@@ -393,6 +393,11 @@ def bloom_filter_build(spark: SparkSession, tables_dir: str, n: int | None = Non
     return spark.read.parquet(f"{bloom.path}/meta")
 
 
+def bloom_filter_job(spark: SparkSession, word_list_path: str, n: int, p: float, filter_path: str) -> BloomFilter:
+    """Entry point: word list location, expected members ``n``, false-positive rate ``p`` and filter location."""
+    return build_bloom(spark.read.parquet(word_list_path), "word", n, p, filter_path)
+
+
 def word_list_bloom(spark: SparkSession, tables_dir: str, p: float, path: str | None) -> BloomFilter:
     if path:
         return load_bloom(spark, path)
@@ -425,27 +430,41 @@ def random_comments(spark: SparkSession, words: DataFrame, tasks: int, rows_per_
 
     Every value is a hash of (seed, field, row number), so the same parameters
     give the same rows on any cluster. Words are drawn from the word list rows
-    with equal chance; the list is a scalar subquery holding a sorted array
-    (its size is checked before it is inlined into the plan).
+    with equal chance. A word list of proven small size is inlined as one
+    sorted array (a scalar subquery); a larger one is numbered and joined.
     """
     n_words = words.count()
-    if n_words == 0 or n_words > MAX_BROADCAST_WORDS:
-        raise ValueError(f"word list must hold 1 to {MAX_BROADCAST_WORDS} rows, not {n_words}")
-    vocab = words.select(F.sort_array(F.collect_list("word")).alias("w")).scalar()
-    rows = spark.range(0, tasks * rows_per_task, numPartitions=tasks).withColumn("_vocab", vocab)
+    if n_words == 0:
+        raise ValueError("the word list is empty")
+    rows = spark.range(0, tasks * rows_per_task, numPartitions=tasks)
     r = F.col("id")
-    n = _draw(seed, r, "words", MAX_WORDS_PER_COMMENT) + 1
-    text = F.array_join(F.transform(F.sequence(F.lit(1), n.cast("int")), lambda i: F.concat(
-        F.element_at(F.col("_vocab"), (F.pmod(F.xxhash64(F.lit(seed), F.lit("word"), r, i), F.lit(n_words)) + 1).cast("int")),
-        F.lit(" "))), "")
+    n = (_draw(seed, r, "words", MAX_WORDS_PER_COMMENT) + 1).cast("int")
+
+    def pick(i: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit("word"), r, i), F.lit(n_words))
+
+    if n_words <= MAX_BROADCAST_WORDS:
+        vocab = words.select(F.sort_array(F.collect_list("word")).alias("w")).scalar()
+        staged = rows.withColumn("_vocab", vocab)
+        text = F.array_join(F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(
+            F.element_at(F.col("_vocab"), (pick(i) + 1).cast("int")), F.lit(" "))), "")
+        texts = staged.select("id", text.alias("text"))
+    else:
+        indexed = dense_index(words.select("word"), [F.col("word")], "word_idx")
+        slots = rows.select("id", F.posexplode(F.sequence(F.lit(1), n)).alias("pos", "i")) \
+            .select("id", "pos", pick(F.col("i")).alias("word_idx"))
+        picked = slots.join(indexed, "word_idx").groupBy("id").agg(
+            F.sort_array(F.collect_list(F.struct("pos", "word"))).alias("_w"))
+        texts = picked.select("id", F.array_join(F.transform("_w", lambda x: F.concat(x["word"], F.lit(" "))), "")
+                              .alias("text"))
     start = F.lit(GENERATED_START).cast("timestamp_ntz")
-    return rows.select(
+    return texts.select(
         _draw(seed, r, "id", 10 ** 9).alias("id"),
         _draw(seed, r, "post_id", 10 ** 8).alias("post_id"),
         _draw(seed, r, "user_id", 10 ** 6).alias("user_id"),
         _draw(seed, r, "score", 15000).cast("int").alias("score"),
         F.timestamp_add("MILLISECOND", _draw(seed, r, "date", GENERATED_SPAN_MS), start).alias("creation_date"),
-        text.alias("text"),
+        F.col("text"),
     )
 
 

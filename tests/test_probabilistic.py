@@ -106,3 +106,11 @@ def test_generated_comments_distribution(spark, sf001):
                 raise AssertionError(f"not made of listed words: {r['text']!r}")
         counts[n] += 1
     assert all(200 <= counts[i] <= 500 for i in range(1, 31)), counts
+
+
+def test_generator_join_path_equals_inlined_words(spark, sf001, monkeypatch):
+    words = spark.read.parquet(f"{sf001}/word_list.parquet")
+    inlined = sorted(forum.random_comments(spark, words, 2, 300, 11).collect())
+    monkeypatch.setattr(forum, "MAX_BROADCAST_WORDS", 10)
+    joined = sorted(forum.random_comments(spark, words, 2, 300, 11).collect())
+    assert inlined == joined
