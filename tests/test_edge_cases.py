@@ -180,3 +180,11 @@ def test_report_formats_times_and_gaps(spark):
     rows = radius.report_rows(radius.pair_sessions(events), 0, 2_000_000_000).collect()
     assert [tuple(r) for r in rows] == [("01/01/2024 10:00:00", "01/01/2024 10:05:00", "192.0.2.7", "internet",
                                         "nas1", "10", "NA", "15550100", "s1")]
+
+
+def test_observe_counts_in_one_job(spark):
+    from loglathe.operators.summaries import observe_counts
+    df = spark.range(10)
+    observed, obs = observe_counts(df, "evens", evens=F.col("id") % 2 == 0, big=F.col("id") > 6)
+    observed.write.format("noop").mode("overwrite").save()
+    assert obs.get == {"rows": 10, "evens": 5, "big": 3}
