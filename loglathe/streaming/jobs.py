@@ -85,7 +85,8 @@ def start_cdr_type_counts(lines: DataFrame, table_path: str, checkpoint: str,
 
 
 def start_radius_sessions(lines: DataFrame, state_path: str, sessions_path: str, checkpoint: str,
-                          start: int = 0, end: int = 9_999_999_999, available_now: bool = False) -> StreamingQuery:
+                          start: int = 0, end: int = 9_999_999_999, available_now: bool = False,
+                          snapshot_every: int = 20) -> StreamingQuery:
     """Sessions built from RADIUS log files as they land, upserted by session id.
 
     Every micro-batch frames and parses the records of its files (files
@@ -94,7 +95,9 @@ def start_radius_sessions(lines: DataFrame, state_path: str, sessions_path: str,
     structs, so the order of arrival does not matter). The merged state and
     the session rows it yields are written under the batch id; a session that
     a late record makes invalid is written as deleted. Reads of earlier state
-    exclude the batch itself, so a replayed batch gives the same rows.
+    exclude the batch itself, so a replayed batch gives the same rows. Every
+    ``snapshot_every`` batches both tables are snapshotted, so later batches
+    read the snapshot plus recent changes, not the whole history.
     """
     state = UpsertTable(state_path, ["session_id"])
     sessions = UpsertTable(sessions_path, ["session_id"])
@@ -102,12 +105,9 @@ def start_radius_sessions(lines: DataFrame, state_path: str, sessions_path: str,
 
     def batch(df: DataFrame, batch_id: int) -> None:
         events = filter_events(parse_events(radius_records(df)), "all", None, start, end)
-        partial = session_state(events)
-        previous = state.latest(spark, before=batch_id)
-        if previous is not None:
-            touched = previous.select("session_id", "start", "stop") \
-                .join(partial.select("session_id"), "session_id", "left_semi")
-            partial = partial.unionByName(touched)
+        fresh = session_state(events).persist()
+        touched = state.latest(spark, before=batch_id, keys=fresh.select("session_id"))
+        partial = fresh if touched is None else fresh.unionByName(touched.select("session_id", "start", "stop"))
         merged = partial.groupBy("session_id").agg(F.min("start").alias("start"), F.min("stop").alias("stop"))
         merged = merged.persist()
         try:
@@ -117,6 +117,10 @@ def start_radius_sessions(lines: DataFrame, state_path: str, sessions_path: str,
                            deleted=~F.col("_valid"))
         finally:
             merged.unpersist()
+            fresh.unpersist()
+        if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
+            state.snapshot(spark, batch_id)
+            sessions.snapshot(spark, batch_id)
     return _start(lines, checkpoint, batch, available_now, name="radius_sessions")
 
 

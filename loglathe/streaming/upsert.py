@@ -1,9 +1,12 @@
 """A merge-on-read table upserted by key from streaming micro-batches.
 
 Batch ``n`` writes its changed rows to ``<path>/_batch=<n>/``, replacing that
-folder if the batch is replayed. Readers take, per key, the row of the
-highest batch and drop rows marked deleted. :meth:`UpsertTable.compact`
-rewrites the current state as one batch so reads stay cheap.
+folder if the batch is replayed. A snapshot ``<path>/_snapshot/_batch=<n>/``
+holds the whole current state as of batch ``n``; readers start from the
+latest snapshot at or below the batch they read up to and apply the later
+batches, taking per key the row of the highest batch and dropping rows
+marked deleted. Snapshots keep reads proportional to the state plus recent
+changes instead of the whole history.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from loglathe.sources.sinks import hadoop_fs
 
 BATCH = "_batch"
 DELETED = "_deleted"
+SNAPSHOTS = "_snapshot"
 
 
 class UpsertTable:
@@ -27,23 +31,46 @@ class UpsertTable:
         flag = deleted if deleted is not None else F.lit(False)
         changes.withColumn(DELETED, flag).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
-    def exists(self, spark: SparkSession) -> bool:
-        fs, root = hadoop_fs(spark, self.path)
-        return fs.exists(root) and len(fs.listStatus(root)) > 0
+    def _ids(self, spark: SparkSession, folder: str) -> list[int]:
+        fs, root = hadoop_fs(spark, folder)
+        if not fs.exists(root):
+            return []
+        jvm = spark.sparkContext._jvm
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(BATCH + "=") and name[len(BATCH) + 1:].isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    out.append(int(name[len(BATCH) + 1:]))
+        return sorted(out)
 
-    def history(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        if not self.exists(spark):
+    def history(self, spark: SparkSession, before: int | None = None,
+                snapshot_before: int | None = None) -> DataFrame | None:
+        """Rows of the latest snapshot below ``snapshot_before`` (default ``before``) plus the later batches."""
+        limit = before if before is not None else 1 << 62
+        snap_limit = snapshot_before if snapshot_before is not None else limit
+        snaps = [s for s in self._ids(spark, f"{self.path}/{SNAPSHOTS}") if s < snap_limit]
+        base = snaps[-1] if snaps else -1
+        batches = [b for b in self._ids(spark, self.path) if base < b < limit]
+        paths = ([f"{self.path}/{SNAPSHOTS}/{BATCH}={base}"] if snaps else []) + \
+            [f"{self.path}/{BATCH}={b}" for b in batches]
+        if not paths:
             return None
-        df = spark.read.option("basePath", self.path).parquet(self.path)
-        if before is not None:
-            df = df.where(F.col(BATCH) < F.lit(before))
-        return df
-
-    def latest(self, spark: SparkSession, before: int | None = None, keep_deleted: bool = False) -> DataFrame | None:
-        """The current row per key (as of batches before ``before`` when given)."""
-        df = self.history(spark, before)
+        frames = [spark.read.parquet(p).withColumn(BATCH, F.lit(int(p.rsplit("=", 1)[1])))
+                  for p in paths]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def latest(self, spark: SparkSession, before: int | None = None, keep_deleted: bool = False,
+               keys: DataFrame | None = None, snapshot_before: int | None = None) -> DataFrame | None:
+        """The current row per key (as of batches before ``before``), optionally only for ``keys``."""
+        df = self.history(spark, before, snapshot_before)
         if df is None:
             return None
+        if keys is not None:
+            df = df.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
         w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
         cur = df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
         if not keep_deleted:
@@ -54,8 +81,8 @@ class UpsertTable:
         cur = self.latest(spark)
         return None if cur is None else cur.drop(BATCH, DELETED)
 
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Rewrite the whole current state as batch ``batch_id`` (higher than any written)."""
-        cur = self.latest(spark, keep_deleted=False)
+    def snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the whole state as of batch ``batch_id`` (inclusive) as a snapshot."""
+        cur = self.latest(spark, before=batch_id + 1, snapshot_before=batch_id)
         if cur is not None:
-            self.write(cur.drop(BATCH, DELETED), batch_id)
+            cur.drop(BATCH).write.mode("overwrite").parquet(f"{self.path}/{SNAPSHOTS}/{BATCH}={batch_id}")

@@ -95,3 +95,17 @@ def test_access_ingest_stream_appends_each_file_once(spark):
     run(start())
     assert jobs.read_appended(spark, out + "/records").count() == 3
     assert jobs.read_appended(spark, out + "/quarantine").count() == 1
+
+
+def test_upsert_snapshots_keep_the_same_state(spark):
+    from pyspark.sql import functions as F
+    path = tempfile.mkdtemp(prefix="upsert-")
+    table = UpsertTable(path, ["k"])
+    table.write(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
+    table.write(spark.createDataFrame([(2, "b2"), (3, "c")], "k int, v string"), 1, deleted=F.col("k") == 3)
+    table.snapshot(spark, 1)
+    table.snapshot(spark, 1)
+    table.write(spark.createDataFrame([(1, "a3")], "k int, v string"), 2)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, "a3"), (2, "b2")]
+    assert sorted(tuple(r) for r in table.latest(spark, before=2).drop("_batch", "_deleted").collect()) == \
+        [(1, "a"), (2, "b2")]
