@@ -333,3 +333,54 @@ REPLICATED_ACCESS_ENRICH_INNER_SQL = _enrich_sql("INNER")
 REPLICATED_ACCESS_ENRICH_LEFT_SQL = _enrich_sql("LEFT")
 
 SHUFFLE_ROWS_SQL = "SELECT file_name, line_no, line FROM sms_records"
+
+
+def call_records(lines: DataFrame) -> DataFrame:
+    """Voice call records with a numeric type, a valid start time and seven fields, typed."""
+    from loglathe.functions.csv import decimal_integer
+    from loglathe.functions.time import compact_time
+
+    fields = F.split(F.col("line"), ",", -1)
+    staged = lines.select("file_name", "line_no", record_type_label(F.col("line")).alias("record_type"),
+                          fields.alias("_f"))
+    valid = (F.col("record_type") != F.lit("UNKNOWN")) & (F.size("_f") == 7)
+    return staged.where(valid).select(
+        "file_name", "line_no", "record_type", F.get("_f", 0).alias("cdr_id"),
+        compact_time(F.get("_f", 2)).alias("start_time"), F.get("_f", 3).alias("calling"),
+        F.get("_f", 4).alias("called"), decimal_integer(F.get("_f", 5)).alias("duration"),
+        F.get("_f", 6).alias("cell_id"))
+
+
+def cdr_daily_volume_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls and total duration per UTC day of call start and numeric record type."""
+    calls = call_records(read_table(spark, tables_dir, "call_records")).where(F.col("start_time").isNotNull())
+    return calls.groupBy(F.to_date("start_time").alias("day"), "record_type").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("duration").alias("duration_seconds"))
+
+
+def sms_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SMS records per delivery day (the day folder of their file) and status."""
+    fields = F.split(F.col("line"), ";", -1)
+    day = F.try_to_date(F.regexp_extract("file_name", r"/([0-9]{8})/", 1), "yyyyMMdd")
+    sms = read_table(spark, tables_dir, "sms_records").where(F.get(fields, 1) == F.lit("1"))
+    return sms.groupBy(day.alias("day"), F.get(fields, 4).alias("status")).agg(F.count(F.lit(1)).alias("records"))
+
+
+CDR_DAILY_VOLUME_BY_TYPE_SQL = """WITH c AS (
+  SELECT string_split(line, ',') AS f,
+         CASE WHEN regexp_full_match(line, '[^,]+,([0-9]+),(.*)')
+              THEN CAST(CAST(regexp_extract(line, '^[^,]+,([0-9]+),', 1) AS HUGEINT) AS VARCHAR) END AS record_type
+  FROM call_records
+), t AS (
+  SELECT record_type,
+         CASE WHEN regexp_full_match(f[3], '[0-9]{14}') THEN try_strptime(f[3], '%Y%m%d%H%M%S') END AS start_time,
+         CASE WHEN regexp_full_match(f[6], '-?[0-9]+') THEN TRY_CAST(f[6] AS BIGINT) END AS duration
+  FROM c WHERE record_type IS NOT NULL AND len(f) = 7
+)
+SELECT CAST(start_time AS DATE) AS day, record_type, count(*) AS calls, CAST(sum(duration) AS BIGINT) AS duration_seconds
+FROM t WHERE start_time IS NOT NULL GROUP BY 1, 2"""
+
+SMS_STATUS_BY_DAY_SQL = """WITH s AS (SELECT file_name, string_split(line, ';') AS f FROM sms_records)
+SELECT try_strptime(regexp_extract(file_name, '/([0-9]{8})/', 1), '%Y%m%d')::DATE AS day,
+       CASE WHEN len(f) >= 5 THEN f[5] END AS status, count(*) AS records
+FROM s WHERE len(f) >= 2 AND f[2] = '1' GROUP BY 1, 2"""

@@ -15,6 +15,7 @@ CASES = [
     (index, "access_lookup_scan"), (index, "access_index_build"), (index, "access_index_fetch"),
     (index, "access_indexed_lookup"),
     (lines, "read_key_value"), (lines, "grep_lines"),
+    (telecom, "cdr_daily_volume_by_type"), (telecom, "sms_status_by_day"),
 ]
 
 
