@@ -9,16 +9,21 @@ returned verbatim: never trimmed, quotes removed from quoted fields.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
 
 
-def _fields_regex(sep: str) -> str:
-    s = "\\" + sep if sep in ".[]{}()*+?^$|\\" else sep
-    field = FIELD.replace(",", sep) if sep != "," else FIELD
-    return field, s
+def _fields_regex(sep: str) -> tuple[str, str]:
+    """The field pattern and the separator pattern for a one-character separator."""
+    if len(sep) != 1 or sep == '"':
+        raise ValueError("the separator must be one character other than a quote")
+    literal = re.escape(sep)
+    field = FIELD if sep == "," else '(?:"(?:[^"]|"")*"|[^"' + literal + ']*)'
+    return field, literal
 
 
 def is_csv(line: Column, sep: str = ",") -> Column:
@@ -27,12 +32,6 @@ def is_csv(line: Column, sep: str = ",") -> Column:
     return line.rlike(r"(?d)\A" + field + "(?:" + s + field + r")*\z")
 
 
-def is_csv_with(line: Column, n: int, sep: str = ",") -> Column:
-    """True when the line is valid CSV with exactly ``n`` fields."""
-    field, s = _fields_regex(sep)
-    return line.rlike(r"(?d)\A" + field + ("(?:" + s + field + "){%d}" % (n - 1) if n > 1 else "") + r"\z")
-
-
 def unquote(field: Column) -> Column:
     """Remove the surrounding quotes of a quoted field and undouble inner quotes."""
     inner = F.substring(field, F.lit(2), F.length(field) - 2)

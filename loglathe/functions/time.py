@@ -44,8 +44,3 @@ def epoch_to_wall(seconds: Column) -> Column:
 def wall_to_epoch(ts: Column) -> Column:
     """A UTC wall time to epoch seconds."""
     return F.timestamp_diff("SECOND", epoch_ntz(), ts)
-
-
-def utc_day_number(ts_utc: Column) -> Column:
-    """Days since 1970-01-01 of an instant, counted in UTC."""
-    return F.floor(F.unix_seconds(ts_utc) / F.lit(86400)).cast("bigint")

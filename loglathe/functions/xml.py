@@ -37,18 +37,6 @@ def is_xml_row(line: Column, parsed: Column) -> Column:
     return line.rlike(_ROW_SHAPE) & parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
-def parse_xml_row(line: Column, attributes: Iterable[str]) -> Column:
-    """A struct of ``ok`` and the named attributes as text (absent attributes are null).
-
-    For many rows, parse once with :func:`xml_row_struct` and derive the
-    fields from that column, as ``from_xml`` has no generated code.
-    """
-    names = list(attributes)
-    parsed = xml_row_struct(line, names)
-    ok = is_xml_row(line, parsed)
-    return F.struct(ok.alias("ok"), *[F.when(ok, parsed["_" + a]).alias(a) for a in names])
-
-
 def escape_attribute(col: Column) -> Column:
     """Escape text for a double-quoted XML attribute, keeping it on one line."""
     out = F.replace(col, F.lit("&"), F.lit("&amp;"))

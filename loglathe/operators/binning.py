@@ -19,11 +19,6 @@ def tag_and_keyword_bins(tags: Column, body: Column, tag_bins: list[str], keywor
     return F.array_compact(F.array(*parts))
 
 
-def explode_bins(df: DataFrame, bins: Column, name: str = "bin") -> DataFrame:
-    """One row per (row, bin); rows without bins disappear."""
-    return df.withColumn(name, F.explode(bins))
-
-
 def write_binned(df: DataFrame, line: Column, bin_col: str, path: str) -> None:
     """Write ``line`` into one folder per value of ``bin_col``."""
     df.select(line.alias("value"), F.col(bin_col)).write.mode("overwrite").partitionBy(bin_col).text(path)

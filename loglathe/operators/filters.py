@@ -15,11 +15,6 @@ def grep(df: DataFrame, col: str, regex: str) -> DataFrame:
     return df.where(full_match(F.col(col), regex))
 
 
-def distinct_lookup(df: DataFrame, value_col: Column, value: str, keep: list[str]) -> DataFrame:
-    """Distinct ``keep`` columns of the rows whose ``value_col`` equals ``value`` (null never matches)."""
-    return df.where(value_col == F.lit(value)).select(*keep).distinct()
-
-
 def uniform(seed: int, *identity: Column) -> Column:
     """A pseudo-random number in [0, 1) fixed by the seed and the row's identity columns."""
     h = F.xxhash64(F.lit(seed), *identity)

@@ -9,7 +9,7 @@ sort-merge join would put every row of a hot key into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 JOIN_MODES = ("inner", "left", "right", "full", "anti")
@@ -77,7 +77,3 @@ def bucketed_table(df: DataFrame, key: str, buckets: int, name: str, path: str)
 def bucket_of_file() -> F.Column:
     """The bucket number encoded in a bucketed table's data file name."""
     return F.regexp_extract(F.col("_metadata.file_name"), r"_(\d{5})(?:\.c\d+)?\.", 1).cast("int")
-
-
-def read_bucketed(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,7 +20,3 @@ def attach(parents: DataFrame, key: str, nested: DataFrame, out: str, element_ty
     """Left-join nested arrays onto parents; parents without children get an empty array."""
     joined = parents.join(nested, F.col(key) == F.col("_parent"), "left").drop("_parent")
     return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast(f"array<{element_type}>")))
-
-
-def empty_array(element_type: str) -> Column:
-    return F.array().cast(f"array<{element_type}>")

@@ -10,7 +10,7 @@ from loglathe.functions.staging import with_evaluated_once
 from loglathe.functions.text import comma_tokens, whitespace_tokens
 from loglathe.functions.time import iso_millis_time
 from loglathe.functions.xml import element, is_xml_row, xml_row_struct
-from loglathe.operators.binning import tag_and_keyword_bins
+from loglathe.operators.binning import tag_and_keyword_bins, write_binned
 from loglathe.operators.bloom import BloomFilter, build_bloom, load_bloom, rows_with_member_token
 from loglathe.operators.filters import sample_percent
 from loglathe.operators.nesting import attach, children_by_parent
@@ -134,7 +134,7 @@ def users_by_access_year(spark: SparkSession, tables_dir: str, output: str | Non
     u = users(spark, tables_dir).where(F.col("last_access_date").isNotNull()) \
         .withColumn("year", F.year("last_access_date"))
     out = output_or_scratch(spark, output, "users_by_year")
-    u.select(F.col("line").alias("value"), "year").write.mode("overwrite").partitionBy("year").text(out)
+    write_binned(u, F.col("line"), "year", out)
     return u.select("file_name", "line_no", "year", "id")
 
 
@@ -149,7 +149,7 @@ def posts_by_tag_bins(spark: SparkSession, tables_dir: str, output: str | None =
                       F.explode(tag_and_keyword_bins(F.col("tags"), F.col("body"), TAG_BINS, BODY_KEYWORDS))
                       .alias("bin"))
     out = output_or_scratch(spark, output, "post_bins")
-    binned.select(F.col("line").alias("value"), "bin").write.mode("overwrite").partitionBy("bin").text(out)
+    write_binned(binned, F.col("line"), "bin", out)
     return binned.select("file_name", "line_no", "bin")
 
 

@@ -4,7 +4,6 @@ through the index, index build, fetch and incremental refresh."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglathe.operators import indexing
 from loglathe.plans.common import output_or_scratch

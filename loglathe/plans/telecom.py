@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.csv import csv_fields
 from loglathe.functions.text import full_match
-from loglathe.operators.bloom import build_bloom, filter_members, fits_broadcast
+from loglathe.operators.bloom import build_bloom, filter_members
 from loglathe.operators.joins import bucket_of_file, bucketed_table, equi_join, size_checked_broadcast
 from loglathe.plans.access import _ip_prefilter, access_records
 from loglathe.plans.common import output_or_scratch, write_split_outcome
