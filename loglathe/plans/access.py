@@ -17,6 +17,7 @@ from loglathe.functions.time import compact_time
 from loglathe.operators import ordering
 from loglathe.operators.ordering import top_k, total_order_sort
 from loglathe.plans.common import output_or_scratch, write_split_outcome
+from loglathe.session import checkpoint_root
 from loglathe.sources.sinks import read_delimited, read_sequence_file, write_delimited, write_sequence_file
 from loglathe.sources.tables import read_table
 
@@ -157,9 +158,14 @@ def access_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def access_stop_time_sort(spark: SparkSession, tables_dir: str, partitions: int = 10,
                           output: str | None = None) -> DataFrame:
-    """Globally sort access records by stop time into ``partitions`` range-ordered text files."""
+    """Globally sort access records by stop time into ``partitions`` range-ordered text files.
+
+    The sorted parts are checkpointed once to the shared checkpoint folder;
+    the text files and the returned rows both read them, so the sort runs once.
+    """
     records = access_records(_lines(spark, tables_dir)).select("file_name", "line_no", "stop_time", "line")
-    ordered = total_order_sort(records, F.col("stop_time"), partitions)
+    checkpoint_root(spark)
+    ordered = total_order_sort(records, F.col("stop_time"), partitions).checkpoint()
     out = output_or_scratch(spark, output, "access_sorted")
     ordered.select(F.col("line").alias("value")).write.mode("overwrite").text(out)
     return ordered

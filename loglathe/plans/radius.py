@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loglathe.functions.time import epoch_to_wall
 from loglathe.operators.records import frame_records
 from loglathe.plans.common import output_or_scratch
+from loglathe.session import checkpoint_root
 from loglathe.sources.tables import read_table
 
 # A record header such as "Mon, 01 Jan 2024 10:05:00".
@@ -175,7 +176,9 @@ def session_report(lines: DataFrame, by: str, value: str | None, start: int, end
                    output: str) -> tuple[DataFrame, dict]:
     """Frame, parse, filter, pair and write the report as one CSV file ordered by session id.
 
-    START and STOP event counts are gathered by the same job.
+    The rows are range-partitioned and sorted in parallel and checkpointed to
+    the shared checkpoint folder; the single writer then only concatenates
+    the ordered parts. START and STOP event counts are gathered on the way.
     """
     events = filter_events(parse_events(radius_records(lines)), by, value, start, end)
     obs = Observation("radius_events")
@@ -183,11 +186,18 @@ def session_report(lines: DataFrame, by: str, value: str | None, start: int, end
                             F.count_if(F.col("event_type") == "STOP").alias("STOP"))
     rows = report_rows(pair_sessions(events), start, end)
     text = F.concat_ws(",", *[F.col(c) for c in REPORT_COLUMNS])
-    rows.coalesce(1).sortWithinPartitions("SESSION_ID").select(text.alias("value")) \
-        .write.mode("overwrite").text(output)
+    checkpoint_root(rows.sparkSession)
+    parts = int(spark_partitions(rows))
+    ordered = rows.select("SESSION_ID", text.alias("value")) \
+        .repartitionByRange(parts, "SESSION_ID").sortWithinPartitions("SESSION_ID").checkpoint()
+    ordered.select("value").coalesce(1).write.mode("overwrite").text(output)
     return rows, dict(obs.get)
 
 
+def spark_partitions(df: DataFrame) -> str:
+    return df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+
+
 def radius_report_job(spark: SparkSession, input_dir: str, output: str, by: str, value: str | None,
                       start: int, end: int) -> dict:
     """Entry point: input lines, output folder, target kind, target value or all, from and to."""

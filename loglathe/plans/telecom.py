@@ -247,8 +247,11 @@ def shuffle_rows(spark: SparkSession, tables_dir: str, seed: int = 7, partitions
     """Write every message record line in a seeded random order, as ``partitions`` files."""
     from loglathe.operators.ordering import shuffle_rows as seeded_shuffle
 
+    from loglathe.session import checkpoint_root
+
     lines = read_table(spark, tables_dir, "sms_records")
-    shuffled = seeded_shuffle(lines, seed, [F.col("file_name"), F.col("line_no")], partitions)
+    checkpoint_root(spark)
+    shuffled = seeded_shuffle(lines, seed, [F.col("file_name"), F.col("line_no")], partitions).checkpoint()
     out = output_or_scratch(spark, output, "sms_shuffled")
     shuffled.select(F.col("line").alias("value")).write.mode("overwrite").text(out)
     return shuffled.select("file_name", "line_no", "line")
