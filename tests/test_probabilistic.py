@@ -6,6 +6,7 @@ import re
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from loglathe.operators.bloom import bloom_size, build_bloom, load_bloom, rows_with_member_token
@@ -114,3 +115,16 @@ def test_generator_join_path_equals_inlined_words(spark, sf001, monkeypatch):
     monkeypatch.setattr(forum, "MAX_BROADCAST_WORDS", 10)
     joined = sorted(forum.random_comments(spark, words, 2, 300, 11).collect())
     assert inlined == joined
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_distinct_subscribers_within_five_percent(spark, request, which):
+    from loglathe.plans import access
+
+    tables = request.getfixturevalue(which)
+    records = access.access_records(spark.read.parquet(f"{tables}/access_lines.parquet"))
+    exact = {r[0]: r[1] for r in records.groupBy("called_st_id").agg(F.count_distinct("access_unit")).collect()}
+    approx = {r["apn"]: r["subscribers"] for r in access.access_distinct_subscribers_by_apn(spark, tables).collect()}
+    assert approx.keys() == exact.keys()
+    for apn, n in exact.items():
+        assert abs(approx[apn] - n) <= 0.05 * n, (apn, approx[apn], n)
