@@ -64,3 +64,15 @@ def null_if_missing(col: Column, markers: tuple[str, ...] = ("",)) -> Column:
 def decimal_integer(col: Column) -> Column:
     """A long when the text is a decimal integer (optional minus sign), else null."""
     return F.when(col.rlike(r"\A-?[0-9]+\z"), col.try_cast("bigint"))
+
+
+def csv_columns(line: Column, names: list[str], sep: str = ",", missing: tuple[str, ...] = ("",)) -> Column:
+    """A struct of the named text fields when the line is valid CSV with exactly ``len(names)`` fields.
+
+    Null when the line is not valid CSV or has another number of fields;
+    fields equal to one of ``missing`` are null. For many columns, evaluate
+    this once per row (``functions.staging.with_evaluated_once``).
+    """
+    fields = csv_fields(line, sep)
+    ok = fields.isNotNull() & (F.size(fields) == len(names))
+    return F.when(ok, F.struct(*[null_if_missing(F.get(fields, i), missing).alias(n) for i, n in enumerate(names)]))

@@ -179,7 +179,8 @@ def access_anonymize(spark: SparkSession, tables_dir: str, seed: int = 7, partit
                      output: str | None = None) -> DataFrame:
     """Drop client IP and subscriber number and write the rows in a seeded random order."""
     records = access_records(_lines(spark, tables_dir), keep_line=False)
-    shuffled = ordering.shuffle_rows(records, seed, [F.col("file_name"), F.col("line_no")], partitions).select(*ANONYMIZED)
+    shuffled = ordering.drop_and_shuffle(records, ["client_ip", "access_unit"], seed, ["file_name", "line_no"],
+                                         partitions).select(*ANONYMIZED)
     out = output_or_scratch(spark, output, "access_anonymized")
     shuffled.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

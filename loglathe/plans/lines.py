@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.text import full_match, split_literal
 from loglathe.operators.filters import grep
+from loglathe.operators.records import frame_records
 from loglathe.sources import text_files
 from loglathe.sources.tables import read_table
 
@@ -35,6 +36,11 @@ def read_lines_capped(spark: SparkSession, root: str, max_bytes: int = 160) -> D
     return text_files.read_lines_capped(spark, root, max_bytes)
 
 
+def read_pattern_records(spark: SparkSession, root: str, header_regex: str, max_bytes: int | None = None) -> DataFrame:
+    """Header-delimited multi-line records of the files under ``root`` (see ``operators.records``)."""
+    return frame_records(text_files.read_text_lines(spark, root), header_regex, max_bytes)
+
+
 def read_delimited_records(spark: SparkSession, root: str, delimiter: str = "\n\n") -> DataFrame:
     """Records of the files under ``root`` cut at ``delimiter``, with byte offsets."""
     return text_files.read_delimited_records(spark, root, delimiter)

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", single_file: bool = False,
-                    null_text: str = "") -> None:
+                    null_text: str = "", files: int | None = None) -> None:
     """Write rows as ``sep``-joined text lines, replacing what ``path`` held.
 
-    ``single_file`` writes exactly one file; use it for small results only,
-    since one task writes everything.
+    ``single_file`` writes exactly one file (one task writes everything, so
+    keep it for small results); ``files`` caps the number of files by merging
+    partitions without a shuffle.
     """
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in df.columns])
     out = df.select(line.alias("value"))
     if single_file:
         out = out.coalesce(1)
+    elif files:
+        out = out.coalesce(files)
     out.write.mode("overwrite").text(path)
 
 

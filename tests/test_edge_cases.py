@@ -188,3 +188,36 @@ def test_observe_counts_in_one_job(spark):
     observed, obs = observe_counts(df, "evens", evens=F.col("id") % 2 == 0, big=F.col("id") > 6)
     observed.write.format("noop").mode("overwrite").save()
     assert obs.get == {"rows": 10, "evens": 5, "big": 3}
+
+
+def test_generic_csv_columns(spark):
+    from loglathe.functions.csv import csv_columns
+    df = spark.createDataFrame([('1,"a, b",',), ("1,2",), ('1,"x,3',)], "line string")
+    got = [r[0] for r in df.select(csv_columns(F.col("line"), ["id", "name", "note"])).collect()]
+    assert tuple(got[0]) == ("1", "a, b", None) and got[1] is None and got[2] is None
+
+
+def test_pattern_records_from_files(spark, tmp_path):
+    from loglathe.plans.lines import read_pattern_records
+    (tmp_path / "nas").mkdir()
+    (tmp_path / "nas" / "detail").write_text(f"{HEADER}\n\ta = 1\n\n{HEADER}\n\tb = 2\n")
+    got = sorted(tuple(r) for r in read_pattern_records(spark, str(tmp_path), radius.HEADER_REGEX).collect())
+    assert got == [("nas/detail", 2, "\ta = 1\n"), ("nas/detail", 5, "\tb = 2")]
+
+
+def test_drop_and_shuffle_keeps_rows(spark):
+    from loglathe.operators.ordering import drop_and_shuffle
+    df = spark.createDataFrame([(i, f"ip{i}", i * 2) for i in range(100)], "id int, ip string, v int")
+    out = drop_and_shuffle(df, ["ip"], 7, ["id"], 4)
+    assert out.columns == ["v"]
+    assert sorted(r[0] for r in out.collect()) == [i * 2 for i in range(100)]
+
+
+def test_delimited_writer_file_cap(spark, tmp_path):
+    import glob
+    from loglathe.sources.sinks import read_delimited, write_delimited
+    df = spark.range(0, 100, numPartitions=8).select(F.col("id"), (F.col("id") * 3).alias("x"))
+    write_delimited(df, str(tmp_path / "o"), "\t", files=3)
+    assert len(glob.glob(str(tmp_path / "o" / "part-*"))) <= 3
+    back = read_delimited(spark, str(tmp_path / "o"), ["id", "x"]).collect()
+    assert sorted((int(a), int(b)) for a, b in back) == [(i, i * 3) for i in range(100)]
