@@ -129,3 +129,23 @@ def test_pattern_query_job(spark):
     out = tempfile.mkdtemp(prefix="job-") + "/query"
     lines.pattern_query_job(spark, root, out, r"iac/202403.*", None, r".*,100\.64\.0\.1,.*")
     assert [r[0] for r in spark.read.text(out).collect()] == ["x,100.64.0.1,y"]
+
+
+def test_written_xml_is_well_formed(spark, odd):
+    import xml.etree.ElementTree as ET
+    root = tempfile.mkdtemp(prefix="xml-")
+    forum.post_comment_nesting(spark, odd, root + "/posts")
+    forum.question_threads(spark, odd, root + "/threads")
+    forum.comment_anonymize(spark, odd, output=root + "/anon")
+    counts = {}
+    for name in ("posts", "threads", "anon"):
+        for f in parts(root + "/" + name):
+            for line in read_lines_of(f):
+                el = ET.fromstring(line)
+                counts[name] = counts.get(name, 0) + 1
+                if name == "anon":
+                    assert set(el.attrib) <= {"PostId", "Score", "Text", "CreationDate"}
+                if name == "posts":
+                    assert all(c.tag == "comment" for c in el)
+    assert counts["posts"] == forum.posts(spark, odd).count()
+    assert counts["anon"] == forum.comments(spark, odd).where("creation_date IS NOT NULL").count()
