@@ -1,10 +1,12 @@
 """Equi-joins in five modes, a size-checked broadcast join, and co-bucketed tables.
 
-``full`` and ``anti`` (the unmatched rows of both sides) are built from an
-inner join and two anti joins against the distinct keys of the other side.
-Anti and inner joins are split by adaptive execution when one key is hot;
-the distinct key side is at most one row per key. A plain full outer
-sort-merge join would put every row of a hot key into one task.
+Outer modes and ``anti`` (the unmatched rows of both sides) are built from
+an inner join plus anti joins against the distinct keys of the other side.
+Adaptive execution splits a hot key on either side of an inner join, and
+the distinct key side of an anti join holds one row per key. A plain outer
+sort-merge join cannot split a hot key on its non-preserved side (or on
+either side of a full join), which would put every row of that key into
+one task.
 """
 
 from __future__ import annotations
@@ -40,11 +42,13 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     r_only = _unmatched(right, right_key, left, left_key).select(*null_left, *[F.col(c) for c in right_cols])
     if how == "anti":
         return l_only.unionByName(r_only)
-    if how in ("left", "right"):
-        return left.join(right, F.col(left_key) == F.col(right_key), how).select(*out_cols)
     inner = left.join(right, F.col(left_key) == F.col(right_key), "inner").select(*out_cols)
     if how == "inner":
         return inner
+    if how == "left":
+        return inner.unionByName(l_only)
+    if how == "right":
+        return inner.unionByName(r_only)
     return inner.unionByName(l_only).unionByName(r_only)
 
 
