@@ -19,6 +19,7 @@ def lines_df(spark, rows, name="f"):
 
 
 def test_sms_mapper_and_reducer_cases(spark):
+    # A made-up message record: id, type 1 (SMS), two invented party numbers, status 6.
     one = lines_df(spark, ["655209;1;796764372490213;804422938115889;6"])
     two = lines_df(spark, ["655209;1;796764372490213;804422938115889;6"] * 2)
 
@@ -31,6 +32,7 @@ def test_sms_mapper_and_reducer_cases(spark):
 
 
 def test_cdr_labels(spark):
+    # Made-up call record lines, some deliberately malformed.
     df = lines_df(spark, ["x,007,y", "x,7", "x,a,y", "", ",7,y", "x, 7,y", "x,000,y", "x,12,"])
     got = {r[0]: r[1] for r in telecom.record_type_counts(df).collect()}
     assert got == {"7": 1, "0": 1, "12": 1, "UNKNOWN": 5}

@@ -19,6 +19,7 @@ def _lines(spark, files):
         .withColumn("file_mtime", F.col("file_mtime").cast("timestamp"))
 
 
+# Made-up file states of CSV lines: field 3 is the looked-up value; "short" and '"bad,7' do not parse.
 OLD = {"d1": ("2024-01-01 00:00:00", ["a,b,c,7", "a,b,c,7", "x,y,z,8"]),
        "d2": ("2024-01-02 00:00:00", ["a,b,c,9"]),
        "d3": ("2024-01-03 00:00:00", ["q,q,q,7"])}

@@ -25,6 +25,7 @@ def run(query):
 
 def test_cdr_counts_survive_restart(spark):
     landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    # Made-up call record lines, one deliberately malformed.
     land(landing, "cdr/1.csv", ["a,01,x", "a,7,y", "bad"], 1_000_000)
     land(landing, "cdr/2.csv", ["b,007,z"], 1_000_100)
 
@@ -82,6 +83,7 @@ def test_access_ingest_stream_appends_each_file_once(spark):
         path = os.path.join(landing, name.replace("/", "__") + ".parquet")
         pq.write_table(table, path)
         os.utime(path, (mtime, mtime))
+    # A made-up access record line and a deliberately broken one ("junk").
     rec = "20240101000000,20240101000000,1.1.1.1,5,h,1,2,apn,S,P"
     put("iac/a.csv", [rec, rec, "junk"], 1_000_000)
 

@@ -12,6 +12,7 @@ from loglathe.sources import text_files
 
 from tests.plan_tools import scan_metric
 
+# Made-up text files with empty lines, a long line and a missing final newline case.
 FILES = {
     "iac/20240201/a.csv": ["first", "", "x" * 300, "b,c", "", "last line"],
     "iac/20240209/b.csv": ["", "", "only"],
