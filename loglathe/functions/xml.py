@@ -58,3 +58,45 @@ def element(tag: str, attributes: list[tuple[str, Column]], children: Column | N
     if children is None:
         return F.concat(F.lit(f"<{tag}"), attrs, F.lit(" />"))
     return F.concat(F.lit(f"<{tag}"), attrs, F.lit(">"), children, F.lit(f"</{tag}>"))
+
+
+_ATTRIBUTE = r"""\s([^\s=/<>"']+)\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+_CHAR_REF = r"&#(x[0-9a-fA-F]+|[0-9]+);"
+
+
+def _code_point_text(ref: Column) -> Column:
+    """The character of a numeric reference such as ``&#xA;`` or ``&#233;``, via UTF-16."""
+    body = F.regexp_extract(ref, r"&#(x?)([0-9a-fA-F]+);", 2)
+    is_hex = F.regexp_extract(ref, r"&#(x?)", 1) == F.lit("x")
+    cp = F.when(is_hex, F.conv(body, 16, 10)).otherwise(body).cast("bigint")
+    high = F.lit(0xD800) + F.shiftright(cp - F.lit(0x10000), 10)
+    low = F.lit(0xDC00) + ((cp - F.lit(0x10000)).bitwiseAND(F.lit(0x3FF)))
+    units = F.when(cp < 0x10000, F.lpad(F.hex(cp), 4, "0")).otherwise(
+        F.concat(F.lpad(F.hex(high), 4, "0"), F.lpad(F.hex(low), 4, "0")))
+    return F.decode(F.unhex(units), "UTF-16BE")
+
+
+def decode_attribute(raw: Column) -> Column:
+    """An attribute value as XML reads it: literal tabs and line breaks become spaces, then
+    character references and the five named entities are decoded (``&amp;`` last)."""
+    normalised = F.regexp_replace(raw, r"\r\n|[\t\n\r]", " ")
+    refs = F.array_distinct(F.regexp_extract_all(normalised, F.lit(_CHAR_REF), 0))
+    decoded = F.aggregate(refs, normalised, lambda acc, ref: F.replace(acc, ref, _code_point_text(ref)))
+    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
+        decoded = F.replace(decoded, F.lit(ent), F.lit(ch))
+    return decoded
+
+
+def xml_attribute_map(line: Column) -> Column:
+    """All attributes of a well-formed ``row`` line as a map of decoded text; null for other lines.
+
+    For open-ended rows whose attribute names are not known in advance.
+    Well-formedness comes from Spark's XML parser (which also rejects
+    repeated attribute names); names and values are then read by pattern.
+    """
+    parsed = xml_row_struct(line, ["0"])
+    names = F.regexp_extract_all(line, F.lit(_ATTRIBUTE), 1)
+    values = F.transform(F.arrays_zip(F.regexp_extract_all(line, F.lit(_ATTRIBUTE), 2).alias("d"),
+                                      F.regexp_extract_all(line, F.lit(_ATTRIBUTE), 3).alias("s")),
+                         lambda v: decode_attribute(F.concat(v["d"], v["s"])))
+    return F.when(is_xml_row(line, parsed), F.map_from_arrays(names, values))

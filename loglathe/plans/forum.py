@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loglathe.functions.staging import with_evaluated_once
 from loglathe.functions.text import comma_tokens, whitespace_tokens
 from loglathe.functions.time import iso_millis_time
-from loglathe.functions.xml import element, is_xml_row, xml_row_struct
+from loglathe.functions.xml import element, is_xml_row, xml_attribute_map, xml_row_struct
 from loglathe.operators.binning import tag_and_keyword_bins, write_binned
 from loglathe.operators.bloom import BloomFilter, build_bloom, load_bloom, rows_with_member_token
 from loglathe.operators.filters import sample_percent
@@ -70,6 +70,17 @@ def comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_of(read_table(spark, tables_dir, "forum_comments"), COMMENT_ATTRS)
 
 
+def row_attributes(lines: DataFrame) -> DataFrame:
+    """Every well-formed row line with all its attributes as a map of decoded text.
+
+    The open-ended form of row parsing, for dumps whose attribute set is not
+    fixed; lines that are not rows are left out.
+    """
+    attrs = xml_attribute_map(F.col("line"))
+    return with_evaluated_once(lines, attrs, "attributes", ["file_name", "line_no"]) \
+        .where(F.col("attributes").isNotNull())
+
+
 def ingest_rows(lines: DataFrame, attrs, output: str) -> str:
     """Write typed rows and quarantined non-row lines in one pass; return the rows folder."""
     parsed = parse_rows(lines, attrs).withColumn("reject_reason", F.when(~F.col("is_row"), F.lit("not_a_row")))

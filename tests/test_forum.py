@@ -204,3 +204,18 @@ def test_anonymize_keeps_rows(spark, tables):
     assert got == want
     ids = {r[0] for r in forum.comment_anonymize_and_distinct(spark, tables).collect()}
     assert ids == {c["user_id"] for c in O.rows(tables, "forum_comments") if c["user_id"] is not None}
+
+
+@pytest.mark.parametrize("table", ["forum_users", "forum_posts", "forum_comments"])
+def test_attribute_map_matches_xml_parser(spark, tables, table):
+    from pyspark.sql import functions as F
+
+    from loglathe.functions.xml import xml_attribute_map
+    df = spark.read.parquet(f"{tables}/{table}.parquet")
+    got = {(r[0], r[1]): r[2] for r in df.select("file_name", "line_no", xml_attribute_map(F.col("line"))).collect()}
+    for r in O.lines(tables, table):
+        want = O.parse_row(r["line"])
+        g = got[(r["file_name"], r["line_no"])]
+        assert (g is None) == (want is None), r["line"][:200]
+        if want is not None:
+            assert dict(g) == dict(want), r["line"][:200]
