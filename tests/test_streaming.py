@@ -111,3 +111,32 @@ def test_upsert_snapshots_keep_the_same_state(spark):
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, "a3"), (2, "b2")]
     assert sorted(tuple(r) for r in table.latest(spark, before=2).drop("_batch", "_deleted").collect()) == \
         [(1, "a"), (2, "b2")]
+
+
+def test_hourly_traffic_revises_late_hours_across_restarts(spark):
+    import datetime as dt
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    schema = "file_name string, line_no bigint, line string, file_mtime timestamp"
+
+    def put(name, lines, mtime):
+        t = dt.datetime.fromtimestamp(mtime, dt.timezone.utc)
+        table = pa.table({"file_name": [name] * len(lines), "line_no": list(range(1, len(lines) + 1)),
+                          "line": lines, "file_mtime": pa.array([t] * len(lines), pa.timestamp("us", tz="UTC"))})
+        path = os.path.join(landing, name.replace("/", "__") + ".parquet")
+        pq.write_table(table, path)
+        os.utime(path, (mtime, mtime))
+
+    # Made-up access record lines: stop time, start time, then bytes in and out.
+    def rec(stop, i, o):
+        return f"{stop},{stop},1.1.1.1,5,h,{i},{'' if o is None else o},apn,S,P"
+    put("iac/d1.csv", [rec("20240105100000", 1, 2), rec("20240105103000", 3, 4)], 1_704_449_000)
+
+    def start():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        return jobs.start_hourly_traffic(stream, out + "/hourly", out + "/ckpt", available_now=True)
+    run(start())
+    put("iac/d2.csv", [rec("20240108120000", 5, 6), rec("20240105104500", 10, None)], 1_704_700_000)
+    run(start())
+    got = {r["window_start"].isoformat(): (r["records"], r["input_bytes"], r["output_bytes"])
+           for r in UpsertTable(out + "/hourly", ["window_start"]).read(spark).collect()}
+    assert got == {"2024-01-05T10:00:00": (3, 14, 6), "2024-01-08T12:00:00": (1, 5, 6)}
