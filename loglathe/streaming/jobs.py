@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglathe.functions.time import epoch_to_wall, wall_to_epoch
 from loglathe.plans.access import RECORD_COLUMNS, parse_access_lines
-from loglathe.plans.radius import (SESSION_COLUMNS, STOP_FIELDS, filter_events, parse_events, radius_records,
-                                   session_state, sessions_from_state)
+from loglathe.plans.radius import (SESSION_COLUMNS, filter_events, parse_events, radius_records, session_state,
+                                   sessions_from_state)
 from loglathe.plans.telecom import record_type_label
 from loglathe.streaming.upsert import BATCH, UpsertTable
 
@@ -130,4 +130,4 @@ def read_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
 
 
 __all__ = ["start_access_ingest", "start_hourly_traffic", "start_cdr_type_counts", "start_radius_sessions",
-           "read_appended", "read_sessions", "STOP_FIELDS"]
+           "read_appended", "read_sessions"]
