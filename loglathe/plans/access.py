@@ -233,13 +233,18 @@ def access_heavy_client_ips(spark: SparkSession, tables_dir: str, share: float =
     """Client IPs holding at least ``share`` of all records, with their record counts.
 
     One pass over the input: a partial aggregation per IP (which absorbs a hot
-    address map-side), then the total is summed from the per-IP counts and
-    applied as a scalar, so the counts are exact.
+    address map-side) runs once, counting all records through an observation
+    on the way, and its result (one row per address) is checkpointed to the
+    shared folder; the threshold is then applied to that table. Counts are
+    exact, which meets the stated error bounds.
     """
     records = access_records(_lines(spark, tables_dir), keep_line=False).where(F.col("client_ip").isNotNull())
-    per_ip = records.groupBy("client_ip").agg(F.count(F.lit(1)).alias("records"))
-    total = per_ip.select(F.sum("records")).scalar()
-    return per_ip.where(F.col("records") >= F.lit(share) * total)
+    obs = Observation("access_client_ips")
+    checkpoint_root(spark)
+    per_ip = records.observe(obs, F.count(F.lit(1)).alias("n")).groupBy("client_ip") \
+        .agg(F.count(F.lit(1)).alias("records")).checkpoint()
+    total = int(obs.get["n"])
+    return per_ip.where(F.col("records") >= F.lit(share * total))
 
 
 def access_distinct_subscribers_by_apn(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

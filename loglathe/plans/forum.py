@@ -18,6 +18,7 @@ from loglathe.operators import ordering
 from loglathe.operators.ordering import dense_index, top_k
 from loglathe.operators.summaries import histogram, histogram_median_stddev, median_stddev
 from loglathe.plans.common import output_or_scratch, write_split_outcome
+from loglathe.session import checkpoint_root
 from loglathe.sources.tables import read_table
 
 # Attribute name, output column, type: "long", "int", "time" or "text".
@@ -177,9 +178,11 @@ def reputation_per_user(u: DataFrame) -> DataFrame:
 def activity_bins(p: DataFrame, u: DataFrame) -> DataFrame:
     """Posting users labelled ``below`` or ``above`` the mean posts per posting user.
 
-    The mean is a scalar subquery over the per-owner counts, evaluated once.
+    The per-owner counts are computed once and checkpointed; the mean is a
+    scalar subquery over that table, so the posts are read once.
     """
-    counts = posts_per_owner(p)
+    checkpoint_root(p.sparkSession)
+    counts = posts_per_owner(p).checkpoint()
     mean = counts.select(F.avg(F.col("posts").cast("double"))).scalar()
     joined = counts.join(reputation_per_user(u), "user_id", "left")
     return joined.select("user_id", "posts", "reputation",
