@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.csv import csv_fields
+from loglathe.session import checkpoint_root
 from loglathe.sources.sinks import hadoop_fs
 
 MAX_LISTED_FILES = 100_000
@@ -128,11 +129,15 @@ def indexed_lookup(spark: SparkSession, lines: DataFrame, index_path: str, posit
 
     Returns the result and the number of files read out of the files that
     exist. Only file names reach the driver. An empty value is a full scan.
+    The per-file statistics (one row per file) are checkpointed once, as they
+    feed both the file count and the change detection.
     """
-    current = file_stats(lines)
-    total = current.count()
     if value == "":
+        total = file_stats(lines).count()
         return scan_lookup(lines, position, value), total, total
+    checkpoint_root(spark)
+    current = file_stats(lines).checkpoint()
+    total = current.count()
     _, stored = read_index(spark, index_path)
     listed = fetch(spark, index_path, value)
     wanted = listed.unionByName(stale_files(current, stored).select("file_name")) \
@@ -155,8 +160,9 @@ def refresh_index(lines: DataFrame, index_path: str, position: int) -> str:
     """
     spark = lines.sparkSession
     entries, stored = read_index(spark, index_path)
-    current = file_stats(lines)
-    fresh = stale_files(current, stored)
+    checkpoint_root(spark)
+    current = file_stats(lines).checkpoint()
+    fresh = stale_files(current, stored).checkpoint()
     gone = stored.join(current.select("file_name"), "file_name", "left_anti").select("file_name")
     drop = fresh.select("file_name").unionByName(gone)
     kept = entries.select("value", F.explode("files").alias("file_name")).join(drop, "file_name", "left_anti")
