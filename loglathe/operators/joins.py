@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglathe.session import checkpoint_root
+
 JOIN_MODES = ("inner", "left", "right", "full", "anti")
 
 
@@ -26,15 +28,22 @@ def _unmatched(df: DataFrame, key: str, other: DataFrame, other_key: str) -> Dat
 
 
 def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
-              left_cols: list[str], right_cols: list[str]) -> DataFrame:
+              left_cols: list[str], right_cols: list[str], materialize: bool = True) -> DataFrame:
     """Join on ``left_key == right_key`` (nulls never match) and keep the listed columns.
 
     ``how`` is ``inner``, ``left``, ``right``, ``full`` or ``anti``; ``anti``
     returns the unmatched rows of both sides, each with the other side's
-    columns null. Repeated keys multiply.
+    columns null. Repeated keys multiply. The non-inner modes use each side
+    more than once; with ``materialize`` the key and kept columns of both
+    sides are checkpointed first (eagerly, to the shared checkpoint folder),
+    so the inputs are read and parsed once.
     """
     if how not in JOIN_MODES:
         raise ValueError(f"join mode must be one of {JOIN_MODES}, not {how!r}")
+    if how != "inner" and materialize:
+        checkpoint_root(left.sparkSession)
+        left = left.select(*dict.fromkeys([left_key] + left_cols)).checkpoint()
+        right = right.select(*dict.fromkeys([right_key] + right_cols)).checkpoint()
     out_cols = [F.col(c) for c in left_cols] + [F.col(c) for c in right_cols]
     null_left = [F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left_cols]
     null_right = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
