@@ -33,13 +33,13 @@ def write_sequence_file(df: DataFrame, path: str, key: str = "key", value: str =
     """Write two text columns as a Hadoop SequenceFile of ``Text`` keys and values."""
     df.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("k"),
               F.coalesce(F.col(value).cast("string"), F.lit("")).alias("v")) \
-        .rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
+        .rdd.map(tuple).saveAsSequenceFile(path)
 
 
 def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
     """Read a SequenceFile of ``Text`` keys and values into two string columns."""
     rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text")
-    return spark.createDataFrame(rdd, f"{key} string, {value} string")
+    return spark.createDataFrame(rdd, f"{key} string, {value} string", verifySchema=False)
 
 
 def hadoop_fs(spark: SparkSession, path: str):
