@@ -285,8 +285,13 @@ def anonymized_xml(df: DataFrame) -> Column:
 
 def comment_anonymize(spark: SparkSession, tables_dir: str, seed: int = 7, partitions: int = 10,
                       output: str | None = None) -> DataFrame:
-    """Comments without ids, dates cut to the day, written as XML rows in seeded random order."""
-    anon = anonymized_comments(comments(spark, tables_dir), seed, partitions)
+    """Comments without ids, dates cut to the day, written as XML rows in seeded random order.
+
+    The shuffled rows are checkpointed once; the XML files and the returned
+    rows both read them, so the shuffle runs once.
+    """
+    checkpoint_root(spark)
+    anon = anonymized_comments(comments(spark, tables_dir), seed, partitions).checkpoint()
     out = output_or_scratch(spark, output, "comments_anonymized.xml")
     anon.select(anonymized_xml(anon).alias("value")).write.mode("overwrite").text(out)
     return anon
