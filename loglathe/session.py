@@ -33,8 +33,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    When neither is set (a local run), a fresh folder is created and set on the
-    context so that ``DataFrame.checkpoint()`` works too.
+    When neither is set, a local run gets a fresh folder, set on the context so that
+    ``DataFrame.checkpoint()`` works too; on a cluster, where executors would each write
+    to their own disk, that is an error.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -42,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf = tempfile.mkdtemp(prefix="loglathe-ckpt-")
     sc.setCheckpointDir(conf)
     return sc._jsc.sc().getCheckpointDir().get()
