@@ -28,6 +28,7 @@ from loglathe.llm.words import hashed_words, mixed, run_hashes
 
 SHINGLE = 5
 BANDS, ROWS = 30, 5
+FIRST_BANDS = 4
 SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 8
 #: How far the sketch estimate of a linked pair may fall below the threshold: four standard errors.
@@ -109,14 +110,28 @@ def estimated_similarity(one: str, other: str) -> Column:
 
 
 def candidate_groups(sketches: DataFrame, threshold: float) -> DataFrame:
-    """(node, component) of the shingle sets that may link, joined through bands and sketches."""
-    placed = sketches.where("set_id is not null").select(F.explode("bands").alias("band"), "set_id")
-    shared = placed.groupBy("band").agg(F.min("set_id").alias("b"), F.max("set_id").alias("top")).where("b < top")
-    pairs = placed.join(shared, "band").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
-    sketch = sketches.select("set_id", "sketch").where("set_id is not null").dropDuplicates(["set_id"])
-    near = (pairs.join(sketch.toDF("a", "one"), "a").join(sketch.toDF("b", "other"), "b")
-            .where(estimated_similarity("one", "other") >= threshold - SLACK))
-    return connected_components(near.select("a", "b"))
+    """(node, component) of the shingle sets that may link, joined through bands and sketches.
+
+    In every bucket of a band all sets are compared with its first. A few bands connect most members of large groups;
+    all bands then only bring up pairs that are not connected yet.
+    """
+    known = sketches.where("set_id is not null")
+    sketch = known.select("set_id", "sketch").dropDuplicates(["set_id"])
+    placed, links, groups = known.withColumn("label", F.col("set_id")), None, None
+    for bands in (FIRST_BANDS, BANDS):
+        if groups is not None:
+            placed = known.join(groups, F.col("set_id") == F.col("node"), "left").withColumn(
+                "label", F.coalesce("component", "set_id"))
+        buckets = placed.select(F.explode(F.slice("bands", 1, bands)).alias("band"), "label", "set_id")
+        shared = (buckets.groupBy("band").agg(F.min(F.struct("label", "set_id")).alias("first"), F.max("label").alias("top"))
+                  .where("first.label < top").select("band", F.col("first.label").alias("least"), F.col("first.set_id").alias("b")))
+        pairs = (buckets.join(shared, (buckets.band == shared.band) & (F.col("label") != F.col("least")))
+                 .select(F.col("set_id").alias("a"), "b").distinct())
+        near = stored(pairs.join(sketch.toDF("a", "one"), "a").join(sketch.toDF("b", "other"), "b")
+                      .where(estimated_similarity("one", "other") >= threshold - SLACK).select("a", "b"), "near")
+        links = near if links is None else links.union(near)
+        groups = connected_components(links)
+    return groups
 
 
 def full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
