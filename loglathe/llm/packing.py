@@ -8,10 +8,9 @@ the fullest closes first.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress, repeat
-from operator import is_
 
 import numpy as np
 import pyarrow as pa
@@ -19,69 +18,54 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from loglathe.llm.tables import text_slices
 
-SLICE_BYTES = 1 << 18
-REMEMBERED = 800_000
+SLICE_BYTES = 4 << 20
+REMEMBERED = 1_500_000
 OPEN_SEQUENCES = 8192
 #: Pieces that one task packs, and pieces between two runs from long to short.
 TASK_PIECES, RUN_PIECES = 1 << 18, 1 << 13
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-class WordIds:
-    """Token ids of texts by a tokenizer that drops white space and treats the words between it on their own.
+class WordIds(dict):
+    """Token ids of words by a tokenizer that drops white space and treats the words between it on their own.
 
-    Ids of words met before are remembered. New words of letters go to the tokenizer in one text; a token that ends a word
-    tells where the next begins.
+    Maps words to their ids as little-endian 32-bit integers and remembers them. Words of letters need none of the
+    tokenizer's patterns and go straight to its model, in lower case and with their bytes spelled as characters.
     """
 
     def __init__(self, tokenizer: str) -> None:
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        names = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(names.values()) + 1, bool)
-        self.ends[[number for name, number in names.items() if name.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _encoded(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _learn(self, words: set[str]) -> None:
-        known = self.known
-        parts = {word: (core, word[len(core):]) for word in words if (core := word.rstrip(".,;:!?")).lower().isalpha()}
-        plain = list({core for core, _ in parts.values() if core not in known})
-        for begin in range(0, len(plain), 1000):
-            group = plain[begin:begin + 1000]
-            ids = self._encoded(" ".join(group))
-            stops = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            data = ids.tobytes()
-            if len(stops) == len(group):
-                known.update(zip(group, (data[a:b] for a, b in zip([0, *stops], stops, strict=False)), strict=True))
-            else:  # a letter that the tokenizer takes apart
-                known.update((word, self._encoded(word).tobytes()) for word in group)
-        for word in words:
-            if word in known:
-                continue
-            core, tail = parts.get(word, ("", word))
-            if tail not in known:
-                known[tail] = self._encoded(tail).tobytes()
-            if core:
-                known[word] = known[core] + known[tail]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        found = [list(map(self.known.get, own)) for own in words]
-        new: set[str] = set()
-        for own, ids in zip(words, found, strict=True):
-            new.update(compress(own, map(is_, ids, repeat(None))))
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, own) if None in ids else ids)
-                for own, ids in zip(words, found, strict=True)]
+        self.model = self.tokenizer.model
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {i: spelled.pre_tokenize_str(chr(i))[0][0][-1] for i in range(128, 192)}
+        self.letters |= {i: chr(i) for i in range(192, 256)}
+
+    def __missing__(self, word: str) -> bytes:
+        core = word.rstrip(".,;:!?")
+        plain = core.lower()
+        if not plain.isalpha() or "Σ" in core:  # a final sigma would change its form
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            self[word] = data = np.array(ids, np.uint32).tobytes()
+            return data
+        if not plain.isascii():
+            plain = unicodedata.normalize("NFC", plain).encode().decode("latin-1").translate(self.letters)
+        data = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(plain)])
+        if len(core) < len(word):
+            data += self[word[len(core):]]
+        self[word] = data
+        return data
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
@@ -108,9 +92,8 @@ def token_pieces(docs: DataFrame, tokenizer: Broadcast, capacity: int = 2048, en
         encoder, end = word_ids(tokenizer.value), np.uint32(end_id).tobytes()
         for rows in text_slices(batches, 1, SLICE_BYTES):
             out = []
-            texts = encoder.encode([text or "" for text in rows.column(1).to_pylist()])
-            for doc, ids in zip(rows.column(0).to_pylist(), texts, strict=True):
-                ids += end
+            for doc, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
+                ids = encoder.encode(text or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     out.append((doc, piece, at // 4, len(part) // 4, part))
