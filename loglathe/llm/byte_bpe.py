@@ -201,7 +201,7 @@ def decode(rows: DataFrame, ranks: Broadcast) -> DataFrame:
 
     def make(batch: pa.RecordBatch, at: int) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
         decoder = read_ranks(ranks.value)
-        yield batch, pa.array([None if ids.as_py() is None else decoder.decode(ids.values.to_numpy())
+        yield batch, pa.array([decoder.decode(ids.values.to_numpy()) if ids.is_valid else None
                                for ids in batch.column(at)], pa.binary())
 
     return _with_column(rows, "ids", "decoded", BinaryType(), make)
