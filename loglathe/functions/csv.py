@@ -14,7 +14,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
+#: Possessive repeats, so that a long field needs no deep recursion.
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def _fields_regex(sep: str) -> tuple[str, str]:
@@ -22,14 +23,14 @@ def _fields_regex(sep: str) -> tuple[str, str]:
     if len(sep) != 1 or sep == '"':
         raise ValueError("the separator must be one character other than a quote")
     literal = re.escape(sep)
-    field = FIELD if sep == "," else '(?:"(?:[^"]|"")*"|[^"' + literal + ']*)'
+    field = FIELD if sep == "," else '(?:"(?:[^"]++|"")*+"|[^"' + literal + ']*+)'
     return field, literal
 
 
 def is_csv(line: Column, sep: str = ",") -> Column:
     """True when the whole line is a sequence of well-formed CSV fields."""
     field, s = _fields_regex(sep)
-    return line.rlike(r"(?d)\A" + field + "(?:" + s + field + r")*\z")
+    return line.rlike(r"(?d)\A" + field + "(?:" + s + field + r")*+\z")
 
 
 def unquote(field: Column) -> Column:

@@ -44,3 +44,15 @@ def epoch_to_wall(seconds: Column) -> Column:
 def wall_to_epoch(ts: Column) -> Column:
     """A UTC wall time to epoch seconds."""
     return F.timestamp_diff("SECOND", epoch_ntz(), ts)
+
+
+def hour_text(time: Column) -> Column:
+    """The two-digit hour of a wall time, whatever the session time zone."""
+    return F.substring(time.cast("string"), 12, 2)
+
+
+def iso_text(time: Column) -> Column:
+    """A wall time as ``yyyy-MM-ddTHH:mm:ss.SSS``, whatever the session time zone."""
+    text = time.cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."),
+                    F.rpad(F.substring(text, 21, 3), 3, "0"))

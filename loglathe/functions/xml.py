@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
-_ROW_SHAPE = r"(?s)\A\s*<row(?:\s[^<]*)?/>\s*\z"
+_ROW_SHAPE = r"(?s)\A\s*<row(?:\s[^<]*)?(?:/>|></row\s*>)\s*\z"
 
 
 def xml_row_struct(line: Column, attributes: Iterable[str]) -> Column:

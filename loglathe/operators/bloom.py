@@ -123,9 +123,9 @@ def rows_with_member_token(spark: SparkSession, df: DataFrame, tokens: Column, b
         staged = df.withColumn("_bloom_bits", _dense_array(spark, bloom)).withColumn("_tokens", tokens)
         kept = staged.where(F.exists("_tokens", lambda t: _probe(F.col("_bloom_bits"), bloom, t)))
         return kept.drop("_bloom_bits", "_tokens")
-    keyed = df.withColumn("_tokens", tokens)
+    keyed = df.withColumn("_tokens", tokens).withColumn("_row", F.monotonically_increasing_id())
     distinct_tokens = keyed.select(F.explode(F.array_distinct("_tokens")).alias("_t")).distinct()
     hits = _join_probe(spark, distinct_tokens, "_t", bloom)
     exploded = keyed.select("*", F.explode(F.array_distinct("_tokens")).alias("_t"))
-    matched = exploded.join(hits, "_t", "left_semi").drop("_t", "_tokens").dropDuplicates()
-    return matched
+    matched = exploded.join(hits, "_t", "left_semi").dropDuplicates(["_row"])
+    return matched.drop("_t", "_tokens", "_row")

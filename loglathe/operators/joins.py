@@ -80,9 +80,9 @@ def bucketed_table(df: DataFrame, key: str, buckets: int, name: str, path: str)
 
     Two tables bucketed on the same key type with the same bucket count place
     equal keys in the same bucket number, so joining them on that key needs no
-    exchange.
+    exchange. One task writes each bucket, so a bucket is sorted as a whole.
     """
-    df.write.mode("overwrite").format("parquet").option("path", path) \
+    df.repartition(buckets, key).write.mode("overwrite").format("parquet").option("path", path) \
         .bucketBy(buckets, key).sortBy(key).saveAsTable(name)
     return name
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.csv import csv_fields, decimal_integer, first_field, null_if_missing
 from loglathe.functions.staging import with_evaluated_once
-from loglathe.functions.time import compact_time
+from loglathe.functions.time import compact_time, hour_text
 from loglathe.operators import ordering
 from loglathe.operators.ordering import top_k, total_order_sort
 from loglathe.plans.common import output_or_scratch, write_split_outcome
@@ -131,7 +131,7 @@ def hour_profile(records: DataFrame, ip: str, start: str, end: str) -> DataFrame
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
     kept = records.where((F.col("client_ip") == F.lit(ip)) & F.col("stop_time").between(lo, hi))
-    return kept.groupBy(F.date_format("stop_time", "HH").alias("hour")).agg(F.count(F.lit(1)).alias("records"))
+    return kept.groupBy(hour_text(F.col("stop_time")).alias("hour")).agg(F.count(F.lit(1)).alias("records"))
 
 
 def access_hour_profile(spark: SparkSession, tables_dir: str, ip: str = "100.64.0.1",
@@ -141,6 +141,12 @@ def access_hour_profile(spark: SparkSession, tables_dir: str, ip: str = "100.64.
     return hour_profile(records, ip, start, end)
 
 
+def stored_hour_profile(spark: SparkSession, tables_dir: str, output: str | None = None, ip: str = "100.64.0.1",
+                        start: str = "2024-01-05 00:00:00", end: str = "2024-01-25 23:59:59") -> DataFrame:
+    """The hour profile, written as a SequenceFile of (hour, count) and read back."""
+    return hour_profile_job(spark, output_or_scratch(spark, output, "hour_profile"), tables_dir, ip, start, end)
+
+
 def hour_profile_job(spark: SparkSession, output: str, input_dir: str, ip: str, start: str, end: str) -> DataFrame:
     """Entry point: write the hour profile as a SequenceFile of (hour, count); return it read back."""
     rows = access_hour_profile(spark, input_dir, ip, start, end)
@@ -152,7 +158,7 @@ def hour_profile_job(spark: SparkSession, output: str, input_dir: str, ip: str,
 def access_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per calendar month (``yyyyMM``) of stop time; null stop times are not counted."""
     records = access_records(_lines(spark, tables_dir), keep_line=False).where(F.col("stop_time").isNotNull())
-    return records.groupBy(F.date_format("stop_time", "yyyyMM").alias("month")) \
+    return records.groupBy(F.replace(F.substring(F.col("stop_time").cast("string"), 1, 7), F.lit("-"), F.lit("")).alias("month")) \
         .agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -175,10 +181,11 @@ ANONYMIZED = ["stop_time", "start_time", "hostname", "input_bytes", "output_byte
               "session_id", "partition"]
 
 
-def access_anonymize(spark: SparkSession, tables_dir: str, seed: int = 7, partitions: int = 10,
+def access_anonymize(spark: SparkSession, tables_dir: str, seed: int = 7, partitions: int | None = None,
                      output: str | None = None) -> DataFrame:
     """Drop client IP and subscriber number and write the rows in a seeded random order."""
     records = access_records(_lines(spark, tables_dir), keep_line=False)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     shuffled = ordering.drop_and_shuffle(records, ["client_ip", "access_unit"], seed, ["file_name", "line_no"],
                                          partitions).select(*ANONYMIZED)
     out = output_or_scratch(spark, output, "access_anonymized")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.staging import with_evaluated_once
 from loglathe.functions.text import comma_tokens, whitespace_tokens
-from loglathe.functions.time import iso_millis_time
+from loglathe.functions.time import iso_millis_time, iso_text
 from loglathe.functions.xml import element, is_xml_row, xml_attribute_map, xml_row_struct
 from loglathe.operators.binning import tag_and_keyword_bins, write_binned
 from loglathe.operators.bloom import BloomFilter, build_bloom, load_bloom, rows_with_member_token
@@ -229,7 +229,7 @@ def comment_arrays(c: DataFrame) -> DataFrame:
 def comment_xml(comments_col: Column) -> Column:
     return F.array_join(F.transform(comments_col, lambda c: element("comment", [
         ("Id", c["id"]), ("Score", c["score"]), ("Text", c["text"]),
-        ("CreationDate", F.date_format(c["creation_date"], "yyyy-MM-dd'T'HH:mm:ss.SSS")),
+        ("CreationDate", iso_text(c["creation_date"])),
         ("UserId", c["user_id"])])), "")
 
 
@@ -242,7 +242,8 @@ def post_comment_nesting(spark: SparkSession, tables_dir: str, output: str | Non
     """Every post row with its comments nested under it; write one XML line per post."""
     nested = nest_comments(posts(spark, tables_dir), comments(spark, tables_dir))
     xml = element("post", [("Id", F.col("id")), ("PostTypeId", F.col("post_type_id")),
-                           ("ParentId", F.col("parent_id")), ("OwnerUserId", F.col("owner_user_id")),
+                           ("ParentId", F.col("parent_id")),
+                           ("CreationDate", iso_text(F.col("creation_date"))), ("OwnerUserId", F.col("owner_user_id")),
                            ("Score", F.col("score")), ("Title", F.col("title")), ("Tags", F.col("tags")),
                            ("Body", F.col("body"))], comment_xml(F.col("comments")))
     out = output_or_scratch(spark, output, "post_comments.xml")
@@ -272,7 +273,8 @@ def question_threads(spark: SparkSession, tables_dir: str, output: str | None =
     return q.select("file_name", "line_no", F.col("id").alias("question_id"), "comments", "answers")
 
 
-def anonymized_comments(c: DataFrame, seed: int, partitions: int) -> DataFrame:
+def anonymized_comments(c: DataFrame, seed: int, partitions: int | None) -> DataFrame:
+    partitions = partitions or int(c.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = c.where(F.col("creation_date").isNotNull())
     shuffled = ordering.shuffle_rows(kept, seed, [F.col("file_name"), F.col("line_no")], partitions)
     return shuffled.select("post_id", "score", "text", F.to_date("creation_date").alias("creation_date"))
@@ -280,10 +282,10 @@ def anonymized_comments(c: DataFrame, seed: int, partitions: int) -> DataFrame:
 
 def anonymized_xml(df: DataFrame) -> Column:
     return element("row", [("PostId", F.col("post_id")), ("Score", F.col("score")), ("Text", F.col("text")),
-                           ("CreationDate", F.date_format("creation_date", "yyyy-MM-dd"))])
+                           ("CreationDate", F.col("creation_date").cast("string"))])
 
 
-def comment_anonymize(spark: SparkSession, tables_dir: str, seed: int = 7, partitions: int = 10,
+def comment_anonymize(spark: SparkSession, tables_dir: str, seed: int = 7, partitions: int | None = None,
                       output: str | None = None) -> DataFrame:
     """Comments without ids, dates cut to the day, written as XML rows in seeded random order.
 
@@ -297,7 +299,7 @@ def comment_anonymize(spark: SparkSession, tables_dir: str, seed: int = 7, parti
     return anon
 
 
-def comment_anonymize_and_distinct(spark: SparkSession, tables_dir: str, seed: int = 7, partitions: int = 10,
+def comment_anonymize_and_distinct(spark: SparkSession, tables_dir: str, seed: int = 7, partitions: int | None = None,
                                    output: str | None = None) -> DataFrame:
     """From one read of the comments write the anonymized rows and the distinct commenter ids.
 
@@ -435,7 +437,7 @@ def bloom_comment_filter(spark: SparkSession, tables_dir: str, p: float = 0.01,
 
 
 GENERATED_START = "2010-01-01 00:00:00"
-GENERATED_SPAN_MS = 459_993_600_000  # 2010-01-01 00:00:00.000 to 2024-06-30 23:59:59.999 UTC, in milliseconds
+GENERATED_SPAN_MS = 457_488_000_000  # 2010-01-01 00:00:00.000 to 2024-06-30 23:59:59.999 UTC, in milliseconds
 MAX_WORDS_PER_COMMENT = 30
 MAX_BROADCAST_WORDS = 5_000_000
 
@@ -475,7 +477,7 @@ def random_comments(spark: SparkSession, words: DataFrame, tasks: int, rows_per_
         picked = slots.join(indexed, "word_idx").groupBy("id").agg(
             F.sort_array(F.collect_list(F.struct("pos", "word"))).alias("_w"))
         texts = picked.select("id", F.array_join(F.transform("_w", lambda x: F.concat(x["word"], F.lit(" "))), "")
-                              .alias("text"))
+                              .alias("text")).repartitionByRange(tasks, "id")
     start = F.lit(GENERATED_START).cast("timestamp_ntz")
     return texts.select(
         _draw(seed, r, "id", 10 ** 9).alias("id"),
@@ -490,7 +492,7 @@ def random_comments(spark: SparkSession, words: DataFrame, tasks: int, rows_per_
 def generated_xml() -> Column:
     return element("row", [("Id", F.col("id")), ("PostId", F.col("post_id")), ("Score", F.col("score")),
                            ("Text", F.col("text")),
-                           ("CreationDate", F.date_format("creation_date", "yyyy-MM-dd'T'HH:mm:ss.SSS")),
+                           ("CreationDate", iso_text(F.col("creation_date"))),
                            ("UserId", F.col("user_id"))])
 
 

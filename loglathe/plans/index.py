@@ -52,8 +52,7 @@ def access_indexed_lookup(spark: SparkSession, tables_dir: str, position: int =
     if index_path is None:
         index_path = output_or_scratch(spark, None, "access_index")
         indexing.build_index(lines, position, index_path)
-    result, read, total = indexing.indexed_lookup(spark, lines, index_path, position, value)
-    spark.sparkContext.setJobDescription(f"indexed lookup read {read} of {total} files")
+    result, _, _ = indexing.indexed_lookup(spark, lines, index_path, position, value)
     return result
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.functions.time import epoch_to_wall
+from loglathe.functions.time import epoch_to_wall, hour_text
 from loglathe.operators.records import frame_records
 from loglathe.plans.common import output_or_scratch
 from loglathe.session import checkpoint_root
@@ -37,7 +37,7 @@ def parse_events(records: DataFrame) -> DataFrame:
     each attribute then takes its last occurrence.
     """
     names = "|".join(n.replace("-", "\\-") for n, _ in ATTRIBUTES)
-    line_regex = r"(?m)^[^\S\n]*(" + names + r") *=([^\n]*)$"
+    line_regex = r"(?dm)^[^\S\n]*(" + names + r") *=([^\n]*)$"
     found_names = F.regexp_extract_all("record", F.lit(line_regex), 1)
     found_values = F.regexp_extract_all("record", F.lit(line_regex), 2)
     pairs = F.arrays_zip(found_names.alias("n"), found_values.alias("v"))
@@ -165,7 +165,9 @@ def report_rows(sessions: DataFrame, start: int, end: int) -> DataFrame:
     kept = sessions.where(~F.col("derived_stop") | F.col("stop_epoch").between(F.lit(start), F.lit(end)))
 
     def fmt(c: str) -> Column:
-        return F.date_format(epoch_to_wall(F.col(c)), "dd/MM/yyyy HH:mm:ss")
+        text = epoch_to_wall(F.col(c)).cast("string")
+        date = F.concat_ws("/", *[F.substring(text, at, n) for at, n in ((9, 2), (6, 2), (1, 4))])
+        return F.when(text.isNotNull(), F.concat(date, F.lit(" "), F.substring(text, 12, 8)))
 
     cols = [fmt("start_epoch"), fmt("stop_epoch"), F.col("ip"), F.col("unit"), F.col("nas_identifier"),
             F.col("input_octets"), F.col("output_octets"), F.col("msisdn"), F.col("session_id")]
@@ -188,10 +190,10 @@ def session_report(lines: DataFrame, by: str, value: str | None, start: int, end
     text = F.concat_ws(",", *[F.col(c) for c in REPORT_COLUMNS])
     checkpoint_root(rows.sparkSession)
     parts = int(spark_partitions(rows))
-    ordered = rows.select("SESSION_ID", text.alias("value")) \
+    ordered = rows.select(*REPORT_COLUMNS) \
         .repartitionByRange(parts, "SESSION_ID").sortWithinPartitions("SESSION_ID").checkpoint()
-    ordered.select("value").coalesce(1).write.mode("overwrite").text(output)
-    return rows, dict(obs.get)
+    ordered.select(text.alias("value")).coalesce(1).write.mode("overwrite").text(output)
+    return ordered, dict(obs.get)
 
 
 def spark_partitions(df: DataFrame) -> str:
@@ -207,11 +209,9 @@ def radius_report_job(spark: SparkSession, input_dir: str, output: str, by: str,
 
 def radius_session_report(spark: SparkSession, tables_dir: str, by: str = "all", value: str | None = None,
                           start: int = ALL_FROM, end: int = ALL_TO, output: str | None = None) -> DataFrame:
-    """The nine-column session report, written as one CSV file and read back."""
+    """The nine-column session report, also written as one CSV file."""
     out = output_or_scratch(spark, output, "radius_report")
-    session_report(read_table(spark, tables_dir, "radius_lines"), by, value, start, end, out)
-    parts = F.split(F.col("value"), ",", -1)
-    return spark.read.text(out).select(*[F.get(parts, i).alias(n) for i, n in enumerate(REPORT_COLUMNS)])
+    return session_report(read_table(spark, tables_dir, "radius_lines"), by, value, start, end, out)[0]
 
 
 def radius_subscriber_hour_profile(spark: SparkSession, tables_dir: str, msisdn: str = "9900000000000",
@@ -220,7 +220,7 @@ def radius_subscriber_hour_profile(spark: SparkSession, tables_dir: str, msisdn:
     events = filter_events(radius_events(spark, tables_dir), "msisdn", msisdn, start, end)
     sessions = pair_sessions(events)
     kept = sessions.where(~F.col("derived_stop") | F.col("stop_epoch").between(F.lit(start), F.lit(end)))
-    hour = F.date_format(epoch_to_wall(F.col("start_epoch")), "HH")
+    hour = hour_text(epoch_to_wall(F.col("start_epoch")))
     return kept.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("sessions"))
 
 

@@ -35,7 +35,8 @@ def qualified_root(spark: SparkSession, path: str) -> str:
 def relative_name(spark: SparkSession, root: str) -> Column:
     """The scanned file's path relative to ``root``."""
     prefix = qualified_root(spark, root)
-    path = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "")
+    encoded = F.replace(F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, ""), F.lit("+"), F.lit("%2B"))
+    path = F.url_decode(encoded)
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 

@@ -47,19 +47,17 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path).drop(BATCH)
 
 
-def start_hourly_traffic(lines: DataFrame, table_path: str, checkpoint: str, late: str | None = "7 days",
+def start_hourly_traffic(lines: DataFrame, table_path: str, checkpoint: str,
                          available_now: bool = False) -> StreamingQuery:
     """Hourly record and byte totals of access records by stop time, upserted by window start.
 
     A streaming aggregation keeps one state row per hour; each micro-batch
     emits the windows it changed (update mode), so late deliveries revise
-    their own hour. ``late`` bounds how late a record may arrive (watermark)
-    and lets old hours leave the state store; ``None`` keeps every hour.
+    their own hour however late they are. The state holds one small row per
+    hour of the data's whole time span and no record is ever dropped.
     """
     parsed = parse_access_lines(lines).where("is_record").where(F.col("stop_time").isNotNull()) \
         .withColumn("_event_time", F.timestamp_seconds(wall_to_epoch(F.col("stop_time"))))
-    if late:
-        parsed = parsed.withWatermark("_event_time", late)
     hourly = parsed.groupBy(F.window("_event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum("input_bytes"), F.lit(0)).alias("input_bytes"),

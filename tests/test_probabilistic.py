@@ -88,7 +88,9 @@ def test_generated_comments_distribution(spark, sf001):
         tenth = collections.Counter(min(9, r[col] * 10 // hi) for r in rows)
         assert all(500 <= tenth[i] <= 1500 for i in range(10)), (col, tenth)
     import datetime as dt
-    lo, span = dt.datetime(2010, 1, 1), 459_993_600_000
+    lo, end = dt.datetime(2010, 1, 1), dt.datetime(2024, 7, 1)
+    span = (end - lo).total_seconds() * 1000
+    assert all(lo <= r["creation_date"] < end for r in rows)
     tenth = collections.Counter(min(9, int((r["creation_date"] - lo).total_seconds() * 1000 * 10 // span)) for r in rows)
     assert all(500 <= tenth[i] <= 1500 for i in range(10))
     assert all(r["text"].endswith(" ") for r in rows)
