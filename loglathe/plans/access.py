@@ -8,6 +8,8 @@ header. Fields are verbatim; an empty field or ``NA`` is null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,15 +40,15 @@ def _reason(line: Column, fields: Column) -> Column:
             .when(F.size(fields) != 10, F.lit("field_count")))
 
 
-def _split_once(lines: DataFrame) -> DataFrame:
+def _split_once(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Split every line once; ``_s0``..``_s9`` hold the ten fields with missing markers as null.
 
     The normalised fields are their own projection so that later typed
     expressions refer to them instead of repeating them, which keeps the
     generated code of the stage small enough to be compiled.
     """
-    once = with_evaluated_once(lines, csv_fields(F.col("line")), "_f", ["file_name", "line_no", "line"])
-    return once.select("file_name", "line_no", "line", "_f",
+    once = with_evaluated_once(lines, csv_fields(F.col("line")), "_f", ["file_name", "line_no", "line", *extra])
+    return once.select("file_name", "line_no", "line", *extra, "_f",
                        F.coalesce(_record_flag(F.col("_f")), F.lit(False)).alias("_rec"),
                        *[null_if_missing(F.get(F.col("_f"), i), MISSING).alias(f"_s{i}") for i in range(10)])
 
@@ -69,11 +71,11 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
                          *[F.when(F.col("_rec"), c).alias(name) for c, name in zip(_typed_fields(), ACCESS_FIELDS)])
 
 
-def access_records(lines: DataFrame, keep_line: bool = True) -> DataFrame:
-    """The access records (valid ten-field lines), typed, with the line text when asked."""
-    staged = _split_once(lines).where("_rec")
+def access_records(lines: DataFrame, keep_line: bool = True, extra: Sequence[str] = ()) -> DataFrame:
+    """The access records (valid ten-field lines), typed, with the line text when asked and ``extra`` columns."""
+    staged = _split_once(lines, extra).where("_rec")
     return staged.select("file_name", "line_no", *[c.alias(n) for c, n in zip(_typed_fields(), ACCESS_FIELDS)],
-                         *(["line"] if keep_line else []))
+                         *(["line"] if keep_line else []), *extra)
 
 
 def ingest_counts_metrics() -> list[Column]:
