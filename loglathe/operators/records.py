@@ -22,15 +22,9 @@ from loglathe.functions.text import full_match
 DEFAULT_BLOCK_LINES = 1 << 20
 
 
-def frame_records(lines: DataFrame, header_regex: str, max_bytes: int | None = None,
-                  block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """``(file_name, line_no, record)``: one row per non-empty record, keyed by its first line.
-
-    ``record`` is the record's lines joined with ``\\n``. Records longer than
-    ``max_bytes`` UTF-8 bytes are skipped whole.
-    """
-    marked = lines.select("file_name", "line_no", "line",
-                          full_match(F.col("line"), header_regex).alias("_hdr"),
+def with_record_key(lines: DataFrame, header_regex: str, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """``lines`` with ``_hdr``, true on headers, and ``_key``, the number of the last header so far in the file or 0."""
+    marked = lines.select("*", full_match(F.col("line"), header_regex).alias("_hdr"),
                           F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint").alias("_blk"))
     header_no = F.when(F.col("_hdr"), F.col("line_no"))
     blocks = marked.groupBy("file_name", "_blk").agg(F.max(header_no).alias("_blk_hdr"))
@@ -38,9 +32,18 @@ def frame_records(lines: DataFrame, header_regex: str, max_bytes: int | None = N
     carry = blocks.select("file_name", "_blk", F.max("_blk_hdr").over(earlier).alias("_carry"))
     running = Window.partitionBy("file_name", "_blk").orderBy("line_no") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    keyed = marked.join(carry, ["file_name", "_blk"]) \
+    return marked.join(carry, ["file_name", "_blk"]) \
         .withColumn("_key", F.coalesce(F.max(header_no).over(running), F.col("_carry"), F.lit(0)))
-    body = keyed.where(~F.col("_hdr"))
+
+
+def frame_records(lines: DataFrame, header_regex: str, max_bytes: int | None = None,
+                  block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """``(file_name, line_no, record)``: one row per non-empty record, keyed by its first line.
+
+    ``record`` is the record's lines joined with ``\\n``. Records longer than
+    ``max_bytes`` UTF-8 bytes are skipped whole.
+    """
+    body = with_record_key(lines.select("file_name", "line_no", "line"), header_regex, block_lines).where(~F.col("_hdr"))
     records = body.groupBy("file_name", "_key").agg(
         F.min("line_no").alias("line_no"),
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
