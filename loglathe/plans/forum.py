@@ -238,14 +238,15 @@ def nest_comments(p: DataFrame, c: DataFrame) -> DataFrame:
     return nested
 
 
+def post_attributes() -> list[tuple[str, Column]]:
+    """All attributes of a post for its XML element."""
+    return [(attr, iso_text(F.col(name)) if kind == "time" else F.col(name)) for attr, name, kind in POST_ATTRS]
+
+
 def post_comment_nesting(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Every post row with its comments nested under it; write one XML line per post."""
     nested = nest_comments(posts(spark, tables_dir), comments(spark, tables_dir))
-    xml = element("post", [("Id", F.col("id")), ("PostTypeId", F.col("post_type_id")),
-                           ("ParentId", F.col("parent_id")),
-                           ("CreationDate", iso_text(F.col("creation_date"))), ("OwnerUserId", F.col("owner_user_id")),
-                           ("Score", F.col("score")), ("Title", F.col("title")), ("Tags", F.col("tags")),
-                           ("Body", F.col("body"))], comment_xml(F.col("comments")))
+    xml = element("post", post_attributes(), comment_xml(F.col("comments")))
     out = output_or_scratch(spark, output, "post_comments.xml")
     nested.select(xml.alias("value")).write.mode("overwrite").text(out)
     return nested.select("file_name", "line_no", F.col("id").alias("post_id"), "comments")
@@ -263,11 +264,11 @@ def question_threads(spark: SparkSession, tables_dir: str, output: str | None =
     answers_nested = attach(answers.select("id", "parent_id"), "id", per_post, "comments", COMMENT_STRUCT)
     by_question = answers_nested.groupBy(F.col("parent_id").alias("_parent")).agg(
         F.sort_array(F.collect_list(F.struct(F.col("id").alias("answer_id"), F.col("comments")))).alias("answers"))
-    q = attach(questions.select("file_name", "line_no", "id"), "id", per_post, "comments", COMMENT_STRUCT)
+    q = attach(questions.drop("line"), "id", per_post, "comments", COMMENT_STRUCT)
     q = attach(q, "id", by_question, "answers", ANSWER_STRUCT)
     answers_xml = F.array_join(F.transform(F.col("answers"), lambda a: element(
         "answer", [("Id", a["answer_id"])], comment_xml(a["comments"]))), "")
-    xml = element("question", [("Id", F.col("id"))], F.concat(comment_xml(F.col("comments")), answers_xml))
+    xml = element("question", post_attributes(), F.concat(comment_xml(F.col("comments")), answers_xml))
     out = output_or_scratch(spark, output, "question_threads.xml")
     q.select(xml.alias("value")).write.mode("overwrite").text(out)
     return q.select("file_name", "line_no", F.col("id").alias("question_id"), "comments", "answers")
