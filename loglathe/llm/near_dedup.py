@@ -6,9 +6,10 @@ bitmap holding the parity of the samples that hit each bit. The bits in which tw
 estimate high similarities closely, which leaves few false candidates of the bands. Candidates
 only group documents; links are then decided on the full sets.
 
-Sets are never compared pair by pair within a large group. All members are compared with one of
-them, and by the triangle inequality of the Jaccard distance a member needs further comparisons only
-while it may still link to one that is not connected yet.
+Within a group, only sets that share one of their rarest shingles and are not connected yet are
+compared. A group too large for one task is first compared with one of its members in parallel; by the
+triangle inequality of the Jaccard distance a member stays only while it may still link to one that is
+not connected yet.
 """
 
 from __future__ import annotations
@@ -161,22 +162,33 @@ def similarity(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
     return common, len(one) + len(other) - common
 
 
-def remaining(distance: np.ndarray, linked: np.ndarray, reach: float) -> np.ndarray:
-    """Which members may still link to one that the first member didn't reach."""
-    if linked.all():
-        return np.zeros(len(linked), bool)
-    return ~linked | (distance + reach + 1e-9 >= distance[~linked].min())
+def rarest_shingles(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """So many of every set's rarest shingles within the group that two sets that link share one of them."""
+    _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    ranks = np.split(rank[place], np.cumsum([len(values) for values in sets])[:-1])
+    return [np.sort(own)[:len(own) - -(-percent * len(own) // 100) + 1] for own in ranks]
 
 
 def links_within(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all members of a group whose similarity reaches ``percent``."""
-    rest, links = np.arange(len(ids)), []
-    while len(rest) > 1:
-        first, rest = rest[0], rest[1:]
-        common, union = np.array([similarity(sets[first], sets[i]) for i in rest]).T
-        linked = 100 * common >= percent * union
-        links += [(ids[i], ids[first]) for i in rest[linked]]
-        rest = rest[remaining(1 - common / union, linked, 1 - percent / 100)]
+    """Links that connect all members of a group whose similarity reaches ``percent``, fewer than it has members.
+
+    Only members that share a rare shingle and are not connected yet are compared.
+    """
+    rare = rarest_shingles(sets, percent)
+    shingle, holder = np.concatenate(rare), np.repeat(np.arange(len(sets)), [len(own) for own in rare])
+    holder = holder[np.argsort(shingle, kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
+    part, links = np.arange(len(sets)), []
+    for one, own in enumerate(rare):
+        others = np.concatenate([holder[starts[i]:starts[i + 1]] for i in own])
+        for other in np.unique(others[(others < one) & (part[others] != part[one])]):
+            if part[other] != part[one]:
+                common, union = similarity(sets[one], sets[other])
+                if 100 * common >= percent * union:
+                    links.append((ids[one], ids[other]))
+                    part[part == part[one]] = part[other]
     return links
 
 
