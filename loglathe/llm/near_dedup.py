@@ -6,6 +6,10 @@ bitmap holding the parity of the samples that hit each bit. The bits in which tw
 estimate high similarities closely, which leaves few false candidates of the bands. Candidates
 only group documents; links are then decided on the full sets.
 
+Groups come from comparing every set of a band bucket with one other. Where a bucket then still holds several
+groups, all sketches of different groups in it are compared, so that close copies are found inside a large
+family of looser ones. Buckets too large for one task are first split by further bands.
+
 Within a group, only sets that share one of their rarest shingles and are not connected yet are
 compared. A group too large for one task is first compared with one of its members in parallel; by the
 triangle inequality of the Jaccard distance a member stays only while it may still link to one that is
@@ -36,6 +40,9 @@ SKETCH_WORDS = 8
 SLACK = 0.16
 #: Shingles of a group that one task compares; larger groups are compared with one member at a time.
 GROUP_SHINGLES = 1 << 20
+#: Sets of a bucket whose sketches one task compares; larger buckets are split, by so many bands in all at most.
+BUCKET_SETS = 1 << 14
+SHARED_BANDS = 4
 SLICE_BYTES = 8 << 20
 
 SKETCHES = "doc_id long, n_shingles long, set_id long, bands array<long>, sketch array<long>"
@@ -135,6 +142,54 @@ def candidate_groups(sketches: DataFrame, threshold: float) -> DataFrame:
     return groups
 
 
+def most_differing_bits(similarity: float) -> int:
+    """The most bits in which two odd sketches differ whose estimated similarity reaches ``similarity``."""
+    size = 64 * SKETCH_WORDS
+    return int(size / 2 * (1 - np.exp((similarity - 1) * 4 * SAMPLES / size)))
+
+
+def pairs_across_groups(sketches: DataFrame, groups: DataFrame, threshold: float, most: int = BUCKET_SETS) -> DataFrame:
+    """Pairs (a, b) of sets that share a band and may link, but are in different groups.
+
+    Buckets of more than ``most`` sets are split by each of the later bands in turn: sets that share several bands
+    stay together. A bucket that is still larger after the last split is compared as it is.
+    """
+    limit = most_differing_bits(threshold - SLACK)
+
+    def near(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, labels, bits = rows.set_id.to_numpy(), rows.label.to_numpy(), np.stack(rows.sketch).view(np.uint64)
+        found = [np.empty((0, 2), np.int64)]
+        for one in range(len(ids) - 1):
+            differing = np.bitwise_count(bits[one + 1:] ^ bits[one]).sum(axis=1, dtype=np.int64)
+            others = ids[one + 1:][(differing <= limit) & (labels[one + 1:] != labels[one])]
+            if len(others):
+                found.append(np.column_stack([np.minimum(others, ids[one]), np.maximum(others, ids[one])]))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    known = stored(sketches.where("set_id is not null").select("set_id", "bands", "sketch").dropDuplicates(["set_id"])
+                   .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+                   .select("set_id", F.coalesce("component", "set_id").alias("label"), "bands", "sketch"), "known")
+    rows, pairs = known.select("set_id", "label", F.posexplode("bands").alias("at", "bucket")), None
+    for shared in range(1, SHARED_BANDS + 1):
+        # The two sets of an unsplit bucket of two were compared when the groups were made.
+        mixed = stored(rows.groupBy("bucket").agg(
+            F.count("*").alias("sets"), F.min("label").alias("low"), F.max("label").alias("high"),
+            F.bit_xor(F.xxhash64("set_id")).alias("members")).where(f"low < high and sets > {2 if shared == 1 else 1}"), "mixed")
+        large = mixed.where(F.col("sets") > most)
+        split = shared < SHARED_BANDS and not large.isEmpty()
+        whole = (mixed.where(F.col("sets") <= most) if split else mixed).groupBy("sets", "members").agg(
+            F.min("bucket").alias("bucket"))
+        part = (rows.join(whole, "bucket").select("bucket", "set_id", "label").join(known.select("set_id", "sketch"), "set_id")
+                .groupBy("bucket").applyInPandas(near, "a long, b long"))
+        pairs = part if pairs is None else pairs.union(part)
+        if not split:
+            return pairs.distinct()
+        later = rows.join(large.select("bucket"), "bucket").join(known.select("set_id", "bands"), "set_id").select(
+            "set_id", "label", "at", "bucket", F.posexplode("bands").alias("next", "band")).where("next > at")
+        rows = stored(later.select("set_id", "label", F.col("next").alias("at"), F.xxhash64("bucket", "band").alias("bucket")),
+                      "split")
+
+
 def full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     """(component, set_id, n, shingles) of ``members`` (doc_id, component, set_id), read from their texts."""
 
@@ -162,6 +217,20 @@ def similarity(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
     return common, len(one) + len(other) - common
 
 
+def overlaps(one: pd.Series, other: pd.Series) -> pd.DataFrame:
+    """``similarity`` of stored sets, row by row."""
+    sizes = [similarity(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(one, other, strict=True)]
+    return pd.DataFrame(sizes, columns=["common", "total"])
+
+
+def confirmed_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose sets link."""
+    one, other = (sets.select(F.col("set_id").alias(end), F.col("shingles").alias(f"set_{end}")) for end in "ab")
+    size = F.pandas_udf(overlaps, "common long, total long")("set_a", "set_b")
+    return pairs.join(one, "a").join(other, "b").withColumn("size", size).where(
+        100 * F.col("size.common") >= percent * F.col("size.total")).select("a", "b")
+
+
 def rarest_shingles(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     """So many of every set's rarest shingles within the group that two sets that link share one of them."""
     _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -204,11 +273,6 @@ def confirmed_links(sets: DataFrame, percent: int, most: int = GROUP_SHINGLES) -
         values = [np.frombuffer(x, np.uint64) for x in rows.shingles]
         return pd.DataFrame(links_within(rows.set_id.tolist(), values, percent), columns=["a", "b"], dtype="int64")
 
-    def compare(one: pd.Series, other: pd.Series) -> pd.DataFrame:
-        sizes = [similarity(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))
-                 for x, y in zip(one, other, strict=True)]
-        return pd.DataFrame(sizes, columns=["common", "total"])
-
     found = None
     while True:
         sizes = sets.groupBy("component").agg(F.sum("n").alias("volume"), F.min("set_id").alias("pivot"))
@@ -221,7 +285,7 @@ def confirmed_links(sets: DataFrame, percent: int, most: int = GROUP_SHINGLES) -
         pivots = large.join(sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("pivot_set")), "pivot")
         compared = stored(
             sets.join(pivots.select("component", "pivot", "pivot_set"), "component").where("set_id <> pivot")
-            .withColumn("size", F.pandas_udf(compare, "common long, total long")("shingles", "pivot_set"))
+            .withColumn("size", F.pandas_udf(overlaps, "common long, total long")("shingles", "pivot_set"))
             .select("component", "set_id", "n", "shingles", "pivot", (1 - F.expr("size.common / size.total")).alias("far"),
                     (100 * F.col("size.common") >= percent * F.col("size.total")).alias("linked")), "compared")
         found = found.union(compared.where("linked").select("set_id", "pivot"))
@@ -243,10 +307,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     source = docs.select("doc_id", "text")
     sketches = stored(source.mapInArrow(sketched, SKETCHES), "sketches")
     groups = candidate_groups(sketches, percent / 100)
+    pairs = stored(pairs_across_groups(sketches, groups, percent / 100), "pairs")
+    single = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(groups, "node", "left_anti")
+    groups = groups.union(single.select("node", "node"))
     members = sketches.join(groups, F.col("set_id") == F.col("node")).groupBy("set_id", "component").agg(
         F.min("doc_id").alias("member_id"))
     sets = stored(full_sets(source, members), "sets")
-    labels = connected_components(confirmed_links(sets, percent))
+    labels = connected_components(confirmed_links(sets, percent).union(confirmed_pairs(pairs, sets, percent)))
     placed = sketches.select("doc_id", "n_shingles", "set_id").join(labels, F.col("set_id") == F.col("node"), "left")
     placed = placed.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("label"))
     first = placed.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("first_id"))
