@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.llm.language_id import UNKNOWN, identify_language, language_profiles
+from loglathe.llm.language_id import UNKNOWN, identify_language, language_profiles, with_letters
 from loglathe.llm.line_dedup import drop_shared_lines
 from loglathe.llm.near_dedup import without_near_duplicates
 from loglathe.llm.queries import packed_documents
@@ -23,8 +23,14 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: those without any letter."""
-    named = identify_language(docs, language_profiles(docs))
+    """Drop documents in which no language can be recognised: those without any letter.
+
+    Without any labelled document there is nothing to learn languages from; texts with a letter then stay too.
+    """
+    profiles = language_profiles(docs)
+    if not profiles:
+        return with_letters(docs)
+    named = identify_language(docs, profiles)
     return named.where(F.col("language.name") != UNKNOWN).select(docs.columns)
 
 

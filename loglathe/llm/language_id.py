@@ -62,6 +62,15 @@ def profile(text: str | None) -> np.ndarray | None:
     return total / max(np.linalg.norm(total), 1e-9)
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """``docs`` whose ``text`` holds a letter of any script."""
+
+    def lettered(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
+
+    return docs.where(F.pandas_udf(lettered, "boolean")("text"))
+
+
 def language_profiles(labelled: DataFrame, per_language: int = 5000) -> dict[str, np.ndarray]:
     """Profiles of all languages in the columns ``text`` and ``lang``; rows lacking either are ignored.
 

@@ -25,3 +25,10 @@ def test_all_stages_take_effect(spark, tmp_path):
     assert kept["passages"][7].strip() == clean[7]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == set(kept["passages"])
+
+
+def test_documents_without_any_language_label_stay(spark, tmp_path):
+    docs = documents(spark, ["some words", "12 34", None, "", "\u0436"]).selectExpr(
+        "doc_id", "text", "cast(null as string) as lang", "source", "n_chars")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 4}
