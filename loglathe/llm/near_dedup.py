@@ -45,7 +45,7 @@ BUCKET_SETS = 1 << 14
 SHARED_BANDS = 4
 SLICE_BYTES = 8 << 20
 
-SKETCHES = "doc_id long, n_shingles long, set_id long, bands array<long>, sketch array<long>"
+SKETCHES = "doc_id long, text_id long, n_shingles long, set_id long, bands array<long>, sketch array<long>"
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -92,7 +92,7 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
 
 
 def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, set identity, band hashes and odd sketch of every document."""
+    """Set size, set identity, band hashes and odd sketch of every document (doc_id, text, text_id)."""
     band = np.arange(BANDS, dtype=np.uint64)
     for rows in text_slices(batches, 1, SLICE_BYTES):
         out = []
@@ -106,8 +106,8 @@ def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         odd_sketch(samples)))
         kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
         yield pa.RecordBatch.from_arrays(
-            [rows.column(0), *(pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True))],
-            ["doc_id", "n_shingles", "set_id", "bands", "sketch"])
+            [rows.column(0), rows.column(2), *(pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True))],
+            ["doc_id", "text_id", "n_shingles", "set_id", "bands", "sketch"])
 
 
 def estimated_similarity(one: str, other: str) -> Column:
@@ -191,7 +191,7 @@ def pairs_across_groups(sketches: DataFrame, groups: DataFrame, threshold: float
 
 
 def full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """(component, set_id, n, shingles) of ``members`` (doc_id, component, set_id), read from their texts."""
+    """(component, set_id, n, shingles) of ``members`` (member, component, set_id), read from their texts."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 2, SLICE_BYTES):
@@ -203,7 +203,7 @@ def full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
                  pa.array([v.tobytes() for v in values], pa.binary())],
                 ["component", "set_id", "n", "shingles"]).filter(pa.array(own, pa.bool_()))
 
-    wanted = docs.select("doc_id", "text").join(members, F.col("doc_id").eqNullSafe(F.col("member_id")))
+    wanted = docs.join(members, F.col("doc_id").eqNullSafe(F.col("member.doc_id")) & (F.col("text_id") == F.col("member.text_id")))
     return wanted.select("component", "set_id", "text").mapInArrow(
         sets, "component long, set_id long, n long, shingles binary").dropDuplicates(["set_id"])
 
@@ -295,6 +295,23 @@ def confirmed_links(sets: DataFrame, percent: int, most: int = GROUP_SHINGLES) -
             "component", "set_id", "n", "shingles")
 
 
+def labelled(docs: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, text_id, n_shingles, label) of every row; linked texts share a label, those without words have none."""
+    source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    sketches = stored(source.mapInArrow(sketched, SKETCHES), "sketches")
+    groups = candidate_groups(sketches, percent / 100)
+    pairs = stored(pairs_across_groups(sketches, groups, percent / 100), "pairs")
+    single = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(groups, "node", "left_anti")
+    groups = groups.union(single.select("node", "node"))
+    members = sketches.join(groups, F.col("set_id") == F.col("node")).groupBy("set_id", "component").agg(
+        F.min(F.struct("doc_id", "text_id")).alias("member"))
+    sets = stored(full_sets(source, members), "sets")
+    labels = connected_components(confirmed_links(sets, percent).union(confirmed_pairs(pairs, sets, percent)))
+    return sketches.select("doc_id", "text_id", "n_shingles", "set_id").join(
+        labels, F.col("set_id") == F.col("node"), "left").select(
+        "doc_id", "text_id", "n_shingles", F.coalesce("component", "set_id").alias("label"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` columns ``doc_id`` with ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -304,18 +321,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     null ``doc_id`` take part; alone they get a null component and are kept. Rows repeated under one id
     share their fate. An empty table gives an empty result.
     """
-    source = docs.select("doc_id", "text")
-    sketches = stored(source.mapInArrow(sketched, SKETCHES), "sketches")
-    groups = candidate_groups(sketches, percent / 100)
-    pairs = stored(pairs_across_groups(sketches, groups, percent / 100), "pairs")
-    single = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(groups, "node", "left_anti")
-    groups = groups.union(single.select("node", "node"))
-    members = sketches.join(groups, F.col("set_id") == F.col("node")).groupBy("set_id", "component").agg(
-        F.min("doc_id").alias("member_id"))
-    sets = stored(full_sets(source, members), "sets")
-    labels = connected_components(confirmed_links(sets, percent).union(confirmed_pairs(pairs, sets, percent)))
-    placed = sketches.select("doc_id", "n_shingles", "set_id").join(labels, F.col("set_id") == F.col("node"), "left")
-    placed = placed.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("label"))
+    placed = labelled(docs, percent)
     first = placed.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("first_id"))
     component = F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
     return placed.join(first, "label", "left").select(
@@ -323,6 +329,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that link to one with a smaller ``doc_id``."""
-    dropped = near_duplicates(docs, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped.toDF("dropped_id"), F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    """``docs`` with one row of each group of near duplicates: that of the smallest ``doc_id``, null ids last.
+
+    Rows are told apart by id and text, so other texts under a null or repeated id do not share a row's fate.
+    Texts without words all stay.
+    """
+    rows = labelled(docs, percent).where("label is not null").groupBy("label", "doc_id", "text_id").agg(
+        F.count("*").alias("copies"))
+    rows = stored(rows.withColumn("place", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_id")), "rows")
+    first = rows.groupBy("label").agg(F.min("place").alias("first"))
+    marked = stored(rows.join(first, "label").select(
+        F.col("doc_id").alias("marked_id"), F.col("text_id").alias("marked_text"), "copies",
+        F.col("place").eqNullSafe(F.col("first")).alias("kept")).where("not kept or copies > 1"), "marked")
+    same = F.col("doc_id").eqNullSafe(F.col("marked_id")) & (F.xxhash64("text") == F.col("marked_text"))
+    left = docs.join(marked.where("not kept"), same, "left_anti")
+    repeated = marked.where("kept")
+    if repeated.isEmpty():
+        return left
+    return left.join(repeated, same, "left_anti").union(
+        left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
