@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from loglathe.operators import indexing, joins
 from loglathe.operators.bloom import build_bloom, filter_members
+from loglathe.operators.ordering import dense_index
 from loglathe.plans import telecom
 
 
@@ -44,3 +45,13 @@ def test_row_count_bound(spark):
     df = spark.range(10)
     assert joins.row_count_at_most(df, 10) and not joins.row_count_at_most(df, 9)
     assert joins.size_checked_broadcast(df.where(F.col("id") < 3), 5) is not None
+
+
+def test_dense_index_numbers_all_rows_when_no_exchange_is_reused(spark):
+    rows = spark.range(0, 100_000, numPartitions=4).select(F.xxhash64("id").alias("value"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = [r.idx for r in dense_index(rows, [F.col("value")], partitions=8).orderBy("value").collect()]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert found == list(range(100_000))
