@@ -25,7 +25,8 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised: those without any letter.
 
-    Without any labelled document there is nothing to learn languages from; texts with a letter then stay too.
+    Which language is recognised, and with what score, does not matter. Without any labelled document there is
+    nothing to learn languages from; texts with a letter then stay too.
     """
     profiles = language_profiles(docs)
     if not profiles:
