@@ -9,16 +9,18 @@ import hashlib
 import os
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglathe.llm import byte_bpe
 from loglathe.llm.language_id import identify_language, language_profiles
 from loglathe.llm.line_dedup import drop_shared_lines
+from loglathe.llm.mixing import mixed, word_count
 from loglathe.llm.near_dedup import near_duplicates
 from loglathe.llm.packing import packed, shared_tokenizer, token_pieces
 from loglathe.llm.phrases import fingerprints, likeness, with_next_text
 from loglathe.llm.quality import fit_quality, score_quality
+from loglathe.llm.resampling import bucket_gains, with_draw_rank, with_importance
 from loglathe.llm.sharding import balanced_map, record_size, sharded, slot_loads, store_map, virtual_slot
 from loglathe.llm.substring_dedup import cut_repeated_passages
 from loglathe.llm.tables import read_table, stored
@@ -123,3 +125,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, words cut as repeats of earlier documents, digest of the kept words."""
     docs = cut_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"), size=13)
     return docs.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and the tenth of all documents drawn by it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    weighed = with_importance(docs, bucket_gains(docs, read_table(spark, tables_dir, "benchmark")))
+    drawn = with_draw_rank(weighed.drop("text"), percent=10, min_words=20)
+    return drawn.select("doc_id", "importance.n_features", "importance.weight", "importance.score",
+                        F.col("draw_rank").cast("long").alias("rank"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document go into a mix that weighs the sources 1, 2, 3, 1, 2, 3, ... by name."""
+    docs = read_table(spark, tables_dir, "documents")
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    place = F.row_number().over(Window.partitionBy().orderBy(F.asc_nulls_last("source")))
+    weights = sized.select("source").distinct().select("source", ((place - 1) % 3 + 1).alias("weight"))
+    return mixed(sized, weights, max_repeats=3).select("doc_id", "size", "source_size", "target", "taken", "source")
