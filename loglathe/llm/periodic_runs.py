@@ -174,7 +174,7 @@ def collapse_runs(docs: DataFrame, least: int = 6) -> DataFrame:
     runs = find_runs(docs, least).groupBy("id_key", "text_key").agg(
         F.array_sort(F.collect_list(F.struct("start", "length", "period"))).alias("runs"))
     keyed = docs.select(F.struct("*").alias("doc"), *row_keys())
-    joined = keyed.join(stored(runs, "runs"), ["id_key", "text_key"], "left")
+    joined = keyed.join(stored(runs, "runs").hint("merge"), ["id_key", "text_key"], "left")
     spans = F.array_sort(F.transform("runs", lambda r: F.struct(
         (r["start"] + r["period"]).alias("start"), (r["start"] + r["length"]).alias("stop"))))
     text = F.pandas_udf(collapse, "string")("doc.text", spans["start"], spans["stop"])
