@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK = 64
-SHARD_BLOCKS = 1 << 16
+SHARD_BLOCKS = 1 << 13
 
 
 def word_count(text: Column) -> Column:
