@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loglathe.functions.text import full_match, split_literal
 from loglathe.operators.filters import grep
 from loglathe.operators.records import frame_records
-from loglathe.sources import text_files
+from loglathe.sources import delimited, text_files
 from loglathe.sources.tables import read_table
 
 
@@ -43,7 +43,7 @@ def read_pattern_records(spark: SparkSession, root: str, header_regex: str, max_
 
 def read_delimited_records(spark: SparkSession, root: str, delimiter: str = "\n\n") -> DataFrame:
     """Records of the files under ``root`` cut at ``delimiter``, with byte offsets."""
-    return text_files.read_delimited_records(spark, root, delimiter)
+    return delimited.read_delimited_records(spark, root, delimiter)
 
 
 def scan_by_path(spark: SparkSession, root: str, regex: str) -> DataFrame:

@@ -1,26 +1,22 @@
-"""Text files as DataFrames, with file names, line numbers and byte offsets.
-
-Spark's text scan splits large files across tasks and reports neither line
-numbers nor byte offsets. Both are rebuilt here without putting a file into
-one task: ``_metadata.file_block_start`` identifies the split a row came from
-and ``monotonically_increasing_id`` orders rows inside it (rows of one split
-are contiguous in one partition). A small table with one row per split gives
-each split's first line number or byte offset, joined back on (file, split).
-The split table has about one row per 128 MB of input, so adaptive execution
-broadcasts it at run time whenever it is small and sort-merges it otherwise.
+"""Text files as DataFrames, with file names and line numbers.
+
+Spark's text scan splits large files across tasks and does not number lines. Numbers are rebuilt here without
+putting a file into one task: ``_metadata.file_block_start`` identifies the split a row came from and
+``monotonically_increasing_id`` orders rows inside it (rows of one split are contiguous in one partition). A first
+pass counts the lines of every split. Its result has about one row per 128 MB of input; up to ``BROADCAST_SPLITS`` rows
+of it are sent to all tasks, so the text itself is not shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglathe.functions.text import full_match
+from loglathe.session import checkpoint_root
 
-
+# At about 150 bytes a row, the table of splits then takes some 150 MB of an executor.
+BROADCAST_SPLITS = 1_000_000
 _SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
 
 
@@ -46,7 +42,7 @@ def scan_files(spark: SparkSession, root: str, path_regex: str | None = None,
     """Text rows of the files under ``root`` that pass the path and age filters.
 
     The filters reference only file metadata, so Spark prunes files before it
-    opens them. Columns: ``file_name`` (relative to ``root``), ``split_start``,
+    opens them. Columns: ``file_name`` (relative to ``root``), ``file_size``, ``split_start``,
     ``row_id`` (increasing within a split), ``value``.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", line_sep)
@@ -56,7 +52,7 @@ def scan_files(spark: SparkSession, root: str, path_regex: str | None = None,
         df = df.where(full_match(name, path_regex))
     if older_than is not None or newer_than is not None:
         df = df.where(age_filter(F.col("_metadata.file_modification_time"), today, older_than, newer_than))
-    return df.select(name.alias("file_name"),
+    return df.select(name.alias("file_name"), F.col("_metadata.file_size").alias("file_size"),
                      F.col("_metadata.file_block_start").alias("split_start"),
                      F.monotonically_increasing_id().alias("row_id"),
                      F.col("value"))
@@ -78,22 +74,21 @@ def age_filter(mtime: Column, today, older_than: int | None, newer_than: int | N
     return cond
 
 
-def _split_starts(rows: DataFrame, weight: Column) -> DataFrame:
-    """Per split: the sum of ``weight`` over earlier splits of the same file, and its first row id."""
-    per_split = rows.groupBy("file_name", "split_start").agg(
-        F.sum(weight).alias("split_weight"), F.min("row_id").alias("first_row_id"))
-    w = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    return per_split.select("file_name", "split_start", "first_row_id",
-                            F.coalesce(F.sum("split_weight").over(w), F.lit(0)).alias("before"))
+def join_splits(rows: DataFrame, splits: DataFrame, most: int = BROADCAST_SPLITS) -> DataFrame:
+    """``rows`` with the columns of ``splits``, one row per (file_name, split_start); up to ``most`` are broadcast."""
+    side = F.broadcast(splits) if splits.count() <= most else splits
+    return rows.join(side, ["file_name", "split_start"])
 
 
 def number_lines(rows: DataFrame) -> DataFrame:
-    """Add ``line_no`` (1-based, in file order) to rows from :func:`scan_files`."""
-    starts = _split_starts(rows, F.lit(1))
-    joined = rows.join(starts, ["file_name", "split_start"])
-    return joined.select("file_name",
-                         (F.col("before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
-                         F.col("value").alias("line"))
+    """Add ``line_no`` (1-based, in file order) to rows from :func:`scan_files`; counts the lines when called."""
+    checkpoint_root(rows.sparkSession)
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("file_name", "split_start").agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
+              .withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines").checkpoint())
+    return join_splits(rows, starts).select(
+        "file_name", (F.col("before") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
+        F.col("value").alias("line"))
 
 
 def read_text_lines(spark: SparkSession, root: str, **filters) -> DataFrame:
@@ -112,42 +107,6 @@ def read_lines_capped(spark: SparkSession, root: str, max_bytes: int | None = No
     return lines
 
 
-def _offsets_in_split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Running byte position of each record inside its split (rows arrive in split order)."""
-    carried: dict = {}
-    for pdf in batches:
-        if pdf.empty:
-            yield pdf.assign(offset_in_split=pd.Series(dtype="int64")).drop(columns=["weight"])
-            continue
-        key = pdf["file_name"].astype(str) + "\x00" + pdf["split_start"].astype(str)
-        local = pdf.groupby(key, sort=False)["weight"].cumsum() - pdf["weight"]
-        base = key.map(lambda k: carried.get(k, 0)).astype("int64")
-        out = pdf.assign(offset_in_split=(local + base).astype("int64"))
-        totals = pdf.groupby(key, sort=False)["weight"].sum()
-        for k, v in totals.items():
-            carried[k] = carried.get(k, 0) + int(v)
-        yield out.drop(columns=["weight"])
-
-
-def read_delimited_records(spark: SparkSession, root: str, delimiter: str, **filters) -> DataFrame:
-    """Records cut at a literal delimiter, with the byte offset of each record's first byte.
-
-    A record may span lines. Two adjacent delimiters give an empty record; a
-    delimiter at the very end of a file does not. Columns: ``file_name``,
-    ``offset``, ``record``.
-    """
-    rows = scan_files(spark, root, line_sep=delimiter, **filters)
-    dlen = len(delimiter.encode("utf-8"))
-    weight = F.octet_length("value") + F.lit(dlen)
-    starts = _split_starts(rows, weight)
-    local = rows.select("file_name", "split_start", "row_id", "value", weight.cast("bigint").alias("weight")) \
-        .mapInPandas(_offsets_in_split,
-                     "file_name string, split_start bigint, row_id bigint, value string, offset_in_split bigint")
-    joined = local.join(starts.drop("first_row_id"), ["file_name", "split_start"])
-    return joined.select("file_name", (F.col("before") + F.col("offset_in_split")).alias("offset"),
-                         F.col("value").alias("record"))
-
-
 def file_first_last(rows: DataFrame) -> DataFrame:
     """First non-empty line and last line of every file, from :func:`scan_files` rows.
 

@@ -29,3 +29,12 @@ def scan_metric(df, metric="numFiles"):
             if m.contains(metric):
                 total += m.apply(metric).value()
     return total
+
+
+def exchanged_rows(df):
+    """Rows written by all shuffles of a DataFrame that ran."""
+    df.collect()
+    found = [n.metrics().apply("shuffleRecordsWritten").value() for n in nodes(df)
+             if n.nodeName() == "Exchange" and n.metrics().contains("shuffleRecordsWritten")]
+    assert found
+    return sum(found)

@@ -12,6 +12,8 @@ from loglathe.operators.summaries import histogram, histogram_median_stddev, med
 from loglathe.plans import access, forum, radius, telecom
 from loglathe.plans.lines import split_key_value
 
+from tests.plan_tools import exchanged_rows
+
 
 def lines_df(spark, rows, name="f"):
     return spark.createDataFrame([(name, i + 1, r) for i, r in enumerate(rows)],
@@ -129,11 +131,20 @@ def test_framing_is_split_independent(spark):
     rows = ["orphan a", "orphan b", HEADER, "\tx = 1", "", HEADER, HEADER, "\ty = 2", "\ty = 3", ""]
     df = lines_df(spark, rows)
     want = [("f", 1, "orphan a\norphan b"), ("f", 4, "\tx = 1\n"), ("f", 8, "\ty = 2\n\ty = 3\n")]
-    for block in (1, 2, 3, 1 << 20):
-        got = sorted(tuple(r) for r in frame_records(df, radius.HEADER_REGEX, None, block_lines=block).collect())
-        assert got == want, block
-    capped = frame_records(df, radius.HEADER_REGEX, 9, block_lines=2).collect()
-    assert sorted(r["line_no"] for r in capped) == [4]
+    for parts in (1, 2, 3, 4, 7, 10):
+        cut = df.repartitionByRange(parts, "line_no").sortWithinPartitions("line_no")
+        assert sorted(tuple(r) for r in frame_records(cut, radius.HEADER_REGEX).collect()) == want, parts
+        capped = frame_records(cut, radius.HEADER_REGEX, 8).collect()
+        assert sorted(r["line_no"] for r in capped) == [4], parts
+    mixed = df.orderBy(F.xxhash64("line_no"))
+    assert sorted(tuple(r) for r in frame_records(mixed, radius.HEADER_REGEX).collect()) == want
+
+
+def test_framing_shuffles_only_edge_pieces(spark):
+    rows = [line for i in range(3000) for line in (HEADER, f"\tx = {i}", "\ty = 2", "")]
+    records = frame_records(lines_df(spark, rows).coalesce(3), radius.HEADER_REGEX)
+    assert records.count() == 3000
+    assert exchanged_rows(records) <= 2 * 2 * 3
 
 
 def _session_rows(spark, records):

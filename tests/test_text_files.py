@@ -2,15 +2,16 @@
 
 import gzip
 import os
+import random
 import tempfile
 import time
 
 import pytest
 
 from loglathe.plans import lines as line_jobs
-from loglathe.sources import text_files
+from loglathe.sources import delimited, text_files
 
-from tests.plan_tools import scan_metric
+from tests.plan_tools import names, nodes, scan_metric
 
 # Made-up text files with empty lines, a long line and a missing final newline case.
 FILES = {
@@ -88,16 +89,43 @@ def brute_records(text: str, delim: str):
         pos = j + len(d)
 
 
-@pytest.mark.parametrize("split_bytes", [50, 1 << 20])
-def test_delimited_offsets(spark, folder, split_bytes):
+@pytest.fixture(scope="module")
+def newline_runs():
+    """Made-up texts with runs of 1 to 5 newlines, with and without a newline at the end, plain and gzipped."""
+    rng, root, texts = random.Random(7), tempfile.mkdtemp(prefix="loglathe-runs-"), {}
+    for number, ending in enumerate(["", "\n", "\n\n", "\n\n\n", "ab", "aba"]):
+        text = "".join(rng.choice(["record ü", "a", "ba", "abab", "x" * 30]) + "\n" * rng.choice([0, 1, 2, 3, 5])
+                       for _ in range(100)) + ending
+        texts[f"{number}.txt"] = texts[f"{number}.txt.gz"] = text
+    texts |= {"empty.txt": "", "newlines.txt": "\n" * 377, "one.txt": "no end", "long.txt": "y" * 900 + "\n\nz"}
+    for name, text in texts.items():
+        with (gzip.open if name.endswith("gz") else open)(os.path.join(root, name), "wb") as fh:
+            fh.write(text.encode())
+    return root, texts
+
+
+@pytest.mark.parametrize("delimiter", ["\n\n", "aba", "\n", "ü\n\n\n"])
+@pytest.mark.parametrize("split_bytes", [50, 97, 1_000_000])
+def test_delimited_records_do_not_depend_on_splits(spark, newline_runs, split_bytes, delimiter):
+    root, texts = newline_runs
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
     try:
-        got = sorted(tuple(r) for r in text_files.read_delimited_records(spark, folder, "\n\n").collect())
+        got = sorted(tuple(r) for r in delimited.read_delimited_records(spark, root, delimiter).collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    want = sorted((n, off, rec) for n, rows in FILES.items()
-                  for off, rec in brute_records("".join(r + "\n" for r in rows), "\n\n"))
-    assert got == want
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    last = delimiter[-1]  # the reader does not tell whether a compressed file ends with it
+    texts = {name: text + last if name.endswith("gz") and not text.endswith(last)
+             and (last == "\n" or (text + last).endswith(delimiter)) else text for name, text in texts.items()}
+    assert got == sorted((name, *record) for name, text in texts.items() for record in brute_records(text, delimiter))
+
+
+def test_line_numbers_need_no_shuffle_of_text(spark, folder):
+    lines = text_files.read_text_lines(spark, folder)
+    assert len(lines.collect()) == len(expected_lines())
+    assert "BroadcastHashJoin" in names(lines)
+    assert "value" not in str([n.output().toString() for n in nodes(lines) if n.nodeName() == "Exchange"])
 
 
 def test_path_filter_opens_only_matching_files(spark, folder):
