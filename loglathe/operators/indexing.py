@@ -1,19 +1,20 @@
 """A secondary index from field values to the files that hold them.
 
-The index lives in versioned folders ``<index>/v=<n>/`` holding ``entries``
-(``value``, ``files``: sorted distinct file names) and ``files``
-(``file_name``, ``file_mtime``, ``line_count``). A version counts once both
-parts committed; readers always take the highest committed version, so a
-build or refresh in progress (or one that failed) is never visible.
-
-Lookups read only the files the index lists for the value, plus files that
-are new or changed since the index was built (a different modification time
-or line count), so the answer always equals a full scan of the current data.
+The index lives in versioned folders ``<index>/v=<n>/`` holding ``entries`` (``value``, ``files``: sorted distinct file
+names, stored in order of ``value`` so that a fetch reads little) and ``files`` (name, modification time, line count and,
+for files in a folder, size). A version counts once both parts committed; readers always take the highest committed
+version, so a build or refresh in progress (or one that failed) is never visible.
+
+Lookups open only the files the index lists for the value, plus files that are new or changed since the index was built,
+so the answer always equals a full scan of the current data. What files there are and how they changed comes
+from a :class:`LineFiles`: a folder of text files, whose listing tells it without opening any, or a table of lines.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,31 @@ from pyspark.sql import functions as F
 from loglathe.functions.csv import csv_fields
 from loglathe.session import checkpoint_root
 from loglathe.sources.sinks import hadoop_fs
+from loglathe.sources.text_files import list_files, scan_files
 
 MAX_LISTED_FILES = 100_000
 log = logging.getLogger("loglathe.indexing")
 
 
+@dataclass(frozen=True)
+class LineFiles:
+    """Files of lines: their current ``state`` (one row per ``file_name``) and how to ``read`` some or all (None) of them."""
+
+    state: DataFrame
+    read: Callable[[list[str] | None], DataFrame]
+
+
+def folder_files(spark: SparkSession, root: str) -> LineFiles:
+    """The text files under ``root``; files not asked for are never opened."""
+    return LineFiles(list_files(spark, root), lambda names: scan_files(spark, root, names=names).select(
+        "file_name", F.col("value").alias("line")))
+
+
+def table_files(lines: DataFrame) -> LineFiles:
+    """A table of (file_name, file_mtime, line); a list of files becomes a filter that the scan can use to skip data."""
+    return LineFiles(file_stats(lines), lambda names: lines if names is None else lines.where(F.col("file_name").isin(names)))
+
+
 def field_at(line: Column, position: int) -> Column:
     """The CSV field at ``position`` (0-based) of a line; null when unparsable or too short."""
     return F.get(csv_fields(line), position)
@@ -49,7 +70,8 @@ def file_stats(lines: DataFrame) -> DataFrame:
 
 
 def _grouped(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("value").agg(F.sort_array(F.collect_set("file_name")).alias("files"))
+    by_value = entries.repartitionByRange("value").groupBy("value")
+    return by_value.agg(F.sort_array(F.collect_set("file_name")).alias("files")).sortWithinPartitions("value")
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -88,10 +110,19 @@ def current_version(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/v={versions[-1]}"
 
 
-def build_index(lines: DataFrame, position: int, index_path: str) -> str:
+def _counted(files: LineFiles, state: DataFrame, names: list[str] | None) -> DataFrame:
+    """``state`` with the ``line_count`` of each file, where it has none yet."""
+    if "line_count" in state.columns:
+        return state
+    counts = files.read(names).groupBy("file_name").agg(F.count("*").alias("line_count"))
+    return state.join(counts, "file_name", "left").fillna(0, ["line_count"])
+
+
+def build_index(files: LineFiles, position: int, index_path: str) -> str:
     """Index every non-empty value at ``position``; the new version replaces the old one for readers."""
-    spark = lines.sparkSession
-    return _write_version(spark, index_path, _grouped(index_entries(lines, position)), file_stats(lines))
+    spark = files.state.sparkSession
+    entries = _grouped(index_entries(files.read(None), position))
+    return _write_version(spark, index_path, entries, _counted(files, files.state, None))
 
 
 def read_index(spark: SparkSession, index_path: str) -> tuple[DataFrame, DataFrame]:
@@ -106,67 +137,52 @@ def fetch(spark: SparkSession, index_path: str, value: str) -> DataFrame:
 
 
 def stale_files(current: DataFrame, stored: DataFrame) -> DataFrame:
-    """Files that are new, or whose modification time or line count differ from the stored ones."""
-    return current.join(stored, ["file_name", "file_mtime", "line_count"], "left_anti")
+    """Files that are new, or of which anything known differs from what is stored."""
+    return current.join(stored, current.columns, "left_anti")
 
 
-def restrict_to_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of the listed files only.
-
-    A short list is collected (file names only) and becomes an ``IN`` filter
-    that the scan can use to skip data; a long list is applied exactly with a
-    semi join instead.
-    """
-    names = [r[0] for r in files.select("file_name").distinct().limit(MAX_LISTED_FILES + 1).collect()]
-    if len(names) <= MAX_LISTED_FILES:
-        return lines.where(F.col("file_name").isin(names)) if names else lines.where(F.lit(False))
-    return lines.join(files.select("file_name").distinct(), "file_name", "left_semi")
+def short_list(names: DataFrame) -> list[str] | None:
+    """The ``file_name`` of each row, or None if there are more than ``MAX_LISTED_FILES``."""
+    found = [r[0] for r in names.select("file_name").limit(MAX_LISTED_FILES + 1).collect()]
+    return found if len(found) <= MAX_LISTED_FILES else None
 
 
-def indexed_lookup(spark: SparkSession, lines: DataFrame, index_path: str, position: int,
-                   value: str) -> tuple[DataFrame, int, int]:
-    """The :func:`scan_lookup` answer reading only listed, new and changed files.
+def indexed_lookup(files: LineFiles, index_path: str, position: int, value: str) -> tuple[DataFrame, int, int]:
+    """The :func:`scan_lookup` answer from the listed, new and changed files alone.
 
-    Returns the result and the number of files read out of the files that
-    exist. Only file names reach the driver. An empty value is a full scan.
-    The per-file statistics (one row per file) are checkpointed once, as they
-    feed both the file count and the change detection.
+    Returns the result and the number of files read out of the files that exist. Only file names reach the driver. An
+    empty value, which is not indexed, is a full scan, and so is a value in more than ``MAX_LISTED_FILES`` files.
     """
-    if value == "":
-        total = file_stats(lines).count()
-        return scan_lookup(lines, position, value), total, total
-    checkpoint_root(spark)
-    current = file_stats(lines).checkpoint()
-    total = current.count()
-    _, stored = read_index(spark, index_path)
-    listed = fetch(spark, index_path, value)
-    wanted = listed.unionByName(stale_files(current, stored).select("file_name")) \
-        .join(current.select("file_name"), "file_name", "left_semi").distinct().persist()
-    try:
-        read = wanted.count()
-        result = scan_lookup(restrict_to_files(lines, wanted), position, value)
-    finally:
-        wanted.unpersist()
-    log.info("indexed lookup read %d of %d files", read, total)
-    return result, read, total
-
-
-def refresh_index(lines: DataFrame, index_path: str, position: int) -> str:
+    total, names = files.state.count(), None
+    if value != "":
+        entries, stored = read_index(files.state.sparkSession, index_path)
+        listed = entries.where(F.col("value") == value).select(F.explode("files").alias("file_name"), F.lit(True).alias("listed"))
+        known = stored.select(*files.state.columns, F.lit(True).alias("known"))
+        marked = files.state.join(known, files.state.columns, "left").join(listed, "file_name", "left")
+        names = short_list(marked.where("listed or known is null"))
+    read = total if names is None else len(names)
+    log.info("indexed lookup reads %d of %d files", read, total)
+    return scan_lookup(files.read(names), position, value), read, total
+
+
+def refresh_index(files: LineFiles, index_path: str, position: int) -> str:
     """Bring the index up to date by rescanning only new and changed files.
 
-    Entries of removed or changed files are dropped, those of new and changed
-    files are added, the per-file statistics are updated, and the result is
-    written as a new version.
+    Entries of removed or changed files are dropped, those of new and changed files are added, what is known of
+    each file is updated, and the result is written as a new version.
     """
-    spark = lines.sparkSession
+    spark = files.state.sparkSession
     entries, stored = read_index(spark, index_path)
     checkpoint_root(spark)
-    current = file_stats(lines).checkpoint()
+    current = files.state.checkpoint()
     fresh = stale_files(current, stored).checkpoint()
     gone = stored.join(current.select("file_name"), "file_name", "left_anti").select("file_name")
     drop = fresh.select("file_name").unionByName(gone)
     kept = entries.select("value", F.explode("files").alias("file_name")).join(drop, "file_name", "left_anti")
-    rescanned = index_entries(restrict_to_files(lines, fresh), position)
-    all_entries = kept.select("value", "file_name").unionByName(rescanned)
-    files = stored.join(drop, "file_name", "left_anti").unionByName(fresh)
-    return _write_version(spark, index_path, _grouped(all_entries), files)
+    names = short_list(fresh)
+    rescanned = files.read(names)
+    if names is None:
+        rescanned = rescanned.join(fresh.select("file_name"), "file_name", "left_semi")
+    all_entries = kept.select("value", "file_name").unionByName(index_entries(rescanned, position))
+    now = stored.join(drop, "file_name", "left_anti").unionByName(_counted(files, fresh, names))
+    return _write_version(spark, index_path, _grouped(all_entries), now)

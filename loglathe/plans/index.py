@@ -24,15 +24,15 @@ def access_lookup_scan(spark: SparkSession, tables_dir: str, position: int = SUB
 
 
 def index_build_job(spark: SparkSession, input_dir: str, position: int, index_path: str) -> str:
-    """Entry point: input location, field position and index location."""
-    return indexing.build_index(spark.read.parquet(input_dir), position, index_path)
+    """Entry point: folder of text files, field position and index location."""
+    return indexing.build_index(indexing.folder_files(spark, input_dir), position, index_path)
 
 
 def access_index_build(spark: SparkSession, tables_dir: str, position: int = SUBSCRIBER_FIELD,
                        index_path: str | None = None) -> DataFrame:
     """Build the index of the field at ``position``; return its entries."""
     path = output_or_scratch(spark, index_path, "access_index")
-    version = indexing.build_index(_lines(spark, tables_dir), position, path)
+    version = indexing.build_index(indexing.table_files(_lines(spark, tables_dir)), position, path)
     return spark.read.parquet(version + "/entries")
 
 
@@ -41,25 +41,27 @@ def access_index_fetch(spark: SparkSession, tables_dir: str, position: int = SUB
     """Files the index lists for ``value`` (building the index first when no path is given)."""
     if index_path is None:
         index_path = output_or_scratch(spark, None, "access_index")
-        indexing.build_index(_lines(spark, tables_dir), position, index_path)
+        indexing.build_index(indexing.table_files(_lines(spark, tables_dir)), position, index_path)
     return indexing.fetch(spark, index_path, value)
 
 
-def access_indexed_lookup(spark: SparkSession, tables_dir: str, position: int = SUBSCRIBER_FIELD,
+def access_indexed_lookup(spark: SparkSession, root: str, position: int = SUBSCRIBER_FIELD,
                           value: str = PROBE_SUBSCRIBER, index_path: str | None = None) -> DataFrame:
-    """The lookup answered through the index, reading only the files it needs."""
-    lines = _lines(spark, tables_dir)
+    """The lookup in a folder of access files, opening only those that the index names or that changed since.
+
+    Builds the index first when no path is given.
+    """
+    files = indexing.folder_files(spark, root)
     if index_path is None:
         index_path = output_or_scratch(spark, None, "access_index")
-        indexing.build_index(lines, position, index_path)
-    result, _, _ = indexing.indexed_lookup(spark, lines, index_path, position, value)
+        indexing.build_index(files, position, index_path)
+    result, _, _ = indexing.indexed_lookup(files, index_path, position, value)
     return result
 
 
-def access_index_refresh(spark: SparkSession, tables_dir: str, index_path: str,
-                         position: int = SUBSCRIBER_FIELD) -> DataFrame:
-    """Refresh a stored index against the current access lines; return the new entries."""
-    version = indexing.refresh_index(_lines(spark, tables_dir), index_path, position)
+def access_index_refresh(spark: SparkSession, root: str, index_path: str, position: int = SUBSCRIBER_FIELD) -> DataFrame:
+    """Refresh a stored index against the access files now under ``root``; return the new entries."""
+    version = indexing.refresh_index(indexing.folder_files(spark, root), index_path, position)
     return spark.read.parquet(version + "/entries")
 
 

@@ -9,6 +9,8 @@ of it are sent to all tasks, so the text itself is not shuffled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from loglathe.session import checkpoint_root
 
 # At about 150 bytes a row, the table of splits then takes some 150 MB of an executor.
 BROADCAST_SPLITS = 1_000_000
+# Up to so many files are named to the reader one by one; for more, listing the folder is faster.
+FEW_FILES = 32
+# Characters that the reader takes as patterns in a path.
+GLOB_MARK = re.compile(r"[\\{}\[\]*?]")
 _SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
 
 
@@ -38,16 +44,21 @@ def relative_name(spark: SparkSession, root: str) -> Column:
 
 def scan_files(spark: SparkSession, root: str, path_regex: str | None = None,
                older_than: int | None = None, newer_than: int | None = None,
-               today=None, line_sep: str = "\n") -> DataFrame:
-    """Text rows of the files under ``root`` that pass the path and age filters.
+               today=None, line_sep: str = "\n", names: list[str] | None = None) -> DataFrame:
+    """Text rows of the files under ``root`` that pass the path and age filters; only the files ``names``, if given.
 
     The filters reference only file metadata, so Spark prunes files before it
     opens them. Columns: ``file_name`` (relative to ``root``), ``file_size``, ``split_start``,
     ``row_id`` (increasing within a split), ``value``.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", line_sep)
-    df = reader.text(root)
     name = relative_name(spark, root)
+    if names and len(names) <= FEW_FILES:
+        df = reader.text([f"{root.rstrip('/')}/{GLOB_MARK.sub(r'\\\g<0>', file)}" for file in names])
+    else:
+        df = reader.text(root)
+        if names is not None:
+            df = df.where(name.isin(names))
     if path_regex is not None:
         df = df.where(full_match(name, path_regex))
     if older_than is not None or newer_than is not None:
@@ -58,6 +69,13 @@ def scan_files(spark: SparkSession, root: str, path_regex: str | None = None,
                      F.col("value"))
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_name, file_mtime, file_size)`` of every file under ``root``; opens none."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return listing.select(relative_name(spark, root).alias("file_name"), F.col("modificationTime").alias("file_mtime"),
+                          F.col("length").alias("file_size"))
+
+
 def age_filter(mtime: Column, today, older_than: int | None, newer_than: int | None) -> Column:
     """Age in whole UTC days between ``today`` and the file time, strictly compared."""
     if today is None:

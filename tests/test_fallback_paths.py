@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from loglathe.operators import indexing, joins
+from loglathe.operators import joins
 from loglathe.operators.bloom import build_bloom, filter_members
 from loglathe.operators.ordering import dense_index
 from loglathe.plans import telecom
@@ -21,15 +21,6 @@ def test_bloom_member_filter_join_probe(spark):
     assert len(small) - 1000 <= 1000 * 0.01 * 4 + 5
 
 
-def test_file_list_semi_join_path(spark, monkeypatch):
-    lines = spark.createDataFrame([(f"f{i % 7}", i, "x") for i in range(50)], "file_name string, line_no bigint, line string")
-    wanted = spark.createDataFrame([("f1",), ("f3",), ("f9",)], "file_name string")
-    listed = sorted(tuple(r) for r in indexing.restrict_to_files(lines, wanted).collect())
-    monkeypatch.setattr(indexing, "MAX_LISTED_FILES", 1)
-    joined = sorted(tuple(r) for r in indexing.restrict_to_files(lines, wanted).collect())
-    assert listed == joined and {r[0] for r in listed} == {"f1", "f3"}
-
-
 def test_enrich_without_broadcast_gives_same_rows(spark, sf001, monkeypatch):
     small = sorted(map(tuple, telecom.replicated_access_enrich_left(spark, sf001).collect()), key=repr)
     monkeypatch.setattr(telecom, "MAX_BROADCAST_SUBSCRIBERS", 1)

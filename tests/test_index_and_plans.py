@@ -1,13 +1,16 @@
 """The secondary index under file changes, and plan shapes a result hash cannot see."""
 
+import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from loglathe.operators import indexing
 from loglathe.plans import telecom
+from loglathe.sources import text_files
 
-from tests.plan_tools import names
+from tests.plan_tools import names, scan_metric
 
 
 def _lines(spark, files):
@@ -30,28 +33,80 @@ NEW = {"d1": ("2024-01-01 00:00:00", ["a,b,c,7", "a,b,c,7", "x,y,z,8"]),
 
 def test_lookup_sees_new_and_changed_files(spark):
     path = tempfile.mkdtemp(prefix="index-")
-    indexing.build_index(_lines(spark, OLD), 3, path)
+    indexing.build_index(indexing.table_files(_lines(spark, OLD)), 3, path)
     current = _lines(spark, NEW)
-    result, read, total = indexing.indexed_lookup(spark, current, path, 3, "7")
+    result, read, total = indexing.indexed_lookup(indexing.table_files(current), path, 3, "7")
     want = sorted(r[0] for r in indexing.scan_lookup(current, 3, "7").collect())
     assert sorted(r[0] for r in result.collect()) == want == ["a,b,c,7", "f,r,e,7", "n,e,w,7"]
     assert (read, total) == (3, 3)
-    empty, read, _ = indexing.indexed_lookup(spark, current, path, 3, "nowhere")
+    empty, read, _ = indexing.indexed_lookup(indexing.table_files(current), path, 3, "nowhere")
     assert empty.columns == ["line"]
 
 
 def test_refresh_equals_rebuild(spark):
     path = tempfile.mkdtemp(prefix="index-")
-    indexing.build_index(_lines(spark, OLD), 3, path)
-    version = indexing.refresh_index(_lines(spark, NEW), path, 3)
+    indexing.build_index(indexing.table_files(_lines(spark, OLD)), 3, path)
+    version = indexing.refresh_index(indexing.table_files(_lines(spark, NEW)), path, 3)
     got = sorted((r[0], tuple(r[1])) for r in spark.read.parquet(version + "/entries").collect())
     fresh = tempfile.mkdtemp(prefix="index-")
-    v2 = indexing.build_index(_lines(spark, NEW), 3, fresh)
+    v2 = indexing.build_index(indexing.table_files(_lines(spark, NEW)), 3, fresh)
     want = sorted((r[0], tuple(r[1])) for r in spark.read.parquet(v2 + "/entries").collect())
     assert got == want
     assert indexing.current_version(spark, path) == version
 
 
+def _write(root, files):
+    """Write the files of a state and remove the others; an unchanged file keeps its time."""
+    for name in set(os.listdir(root)) - set(files):
+        os.remove(os.path.join(root, name))
+    for name, (day, lines) in files.items():
+        path = os.path.join(root, name)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+        when = dt.datetime.fromisoformat(day).timestamp()
+        os.utime(path, (when, when))
+
+
+def test_lookup_and_refresh_open_only_listed_and_changed_files(spark, monkeypatch):
+    root, path = tempfile.mkdtemp(prefix="files-"), tempfile.mkdtemp(prefix="index-")
+    quiet = {f"quiet {i}% [{i}]": ("2024-01-01 00:00:00", [f"a,b,c,{i}0"]) for i in range(20)}
+    _write(root, OLD | quiet)
+    files = indexing.folder_files(spark, root)
+    indexing.build_index(files, 3, path)
+    result, read, total = indexing.indexed_lookup(files, path, 3, "7")
+    assert sorted(r[0] for r in result.collect()) == ["a,b,c,7", "q,q,q,7"]
+    assert (read, total, scan_metric(result)) == (2, 23, 2)
+
+    _write(root, NEW | quiet)
+    files = indexing.folder_files(spark, root)
+    result, read, total = indexing.indexed_lookup(files, path, 3, "7")
+    assert sorted(r[0] for r in result.collect()) == ["a,b,c,7", "f,r,e,7", "n,e,w,7"]
+    assert (read, total, scan_metric(result)) == (3, 23, 3)
+    opened = []
+    watched = indexing.LineFiles(files.state, lambda names: opened.append(names) or files.read(names))
+    version = indexing.refresh_index(watched, path, 3)
+    refreshed = spark.read.parquet(version + "/entries").orderBy("value").collect()
+    assert all(sorted(names) == ["d2", "d4"] for names in opened)
+    rebuilt = indexing.build_index(files, 3, tempfile.mkdtemp(prefix="index-"))
+    assert refreshed == spark.read.parquet(rebuilt + "/entries").orderBy("value").collect()
+    _, stored = indexing.read_index(spark, path)
+    assert {r.file_name: r.line_count for r in stored.collect()} == {name: len(x[1]) for name, x in (NEW | quiet).items()}
+
+    result, read, _ = indexing.indexed_lookup(files, path, 3, "70")
+    assert [r[0] for r in result.collect()] == ["a,b,c,70"] and read == 1
+    assert indexing.indexed_lookup(indexing.folder_files(spark, root), rebuilt.rsplit("/", 1)[0], 3, "none")[0].count() == 0
+
+    monkeypatch.setattr(text_files, "FEW_FILES", 1)
+    result, read, _ = indexing.indexed_lookup(files, path, 3, "7")
+    assert result.count() == 3 and read == 3 and len(result.collect()) == 3 and scan_metric(result) == 3
+
+    monkeypatch.setattr(indexing, "MAX_LISTED_FILES", 1)
+    result, read, total = indexing.indexed_lookup(files, path, 3, "7")
+    assert result.count() == 3 and read == total
+    again = spark.read.parquet(indexing.refresh_index(files, path, 3) + "/entries").orderBy("value").collect()
+    assert again == refreshed
+
+
 def test_replicated_join_broadcasts_small_register(spark, sf001):
     df = telecom.replicated_access_enrich_inner(spark, sf001)
     df.collect()
