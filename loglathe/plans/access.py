@@ -17,6 +17,7 @@ from loglathe.functions.csv import csv_fields, decimal_integer, first_field, nul
 from loglathe.functions.staging import with_evaluated_once
 from loglathe.functions.time import compact_time, hour_text
 from loglathe.operators import ordering
+from loglathe.operators.binning import write_binned
 from loglathe.operators.ordering import top_k, total_order_sort
 from loglathe.plans.common import output_or_scratch, write_split_outcome
 from loglathe.session import checkpoint_root
@@ -195,26 +196,15 @@ def access_anonymize(spark: SparkSession, tables_dir: str, seed: int = 7, partit
     return spark.read.parquet(out)
 
 
-def write_apn_bins(records: DataFrame, output: str) -> dict:
-    """Write each record's original line into the folder of its verbatim access point name.
+def access_apn_bins(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write every record's original line into the folder of its verbatim access point name, with the records per bin.
 
-    Returns the number of records per bin (``None`` for the null bin), read
-    from the written folders' row counts rather than by rescanning the input.
+    ``operators.binning.bin_counts`` reads the counts; the null bin holds records without an access point name.
     """
-    binned = records.select("file_name", "line_no", "line", F.col("called_st_id").alias("bin"))
-    binned.write.mode("overwrite").partitionBy("bin").parquet(output)
-    counts = binned.sparkSession.read.schema(_BIN_SCHEMA).parquet(output).groupBy("bin").count()
-    return {r["bin"]: int(r["count"]) for r in counts.collect()}
-
-
-_BIN_SCHEMA = "file_name string, line_no bigint, line string, bin string"
-
-
-def access_apn_bins(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Route every record's original line into one folder per verbatim access point name."""
+    records = access_records(_lines(spark, tables_dir)).select(
+        "file_name", "line_no", "line", F.col("called_st_id").alias("bin"))
     out = output_or_scratch(spark, output, "access_apn_bins")
-    write_apn_bins(access_records(_lines(spark, tables_dir)), out)
-    return spark.read.schema(_BIN_SCHEMA).parquet(out).select("file_name", "line_no", "bin")
+    return write_binned(records, "bin", out).select("file_name", "line_no", "bin")
 
 
 def access_daily_bytes_by_apn(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,19 +231,14 @@ def top_subscribers_by_traffic(spark: SparkSession, tables_dir: str, k: int = 10
 def access_heavy_client_ips(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Client IPs holding at least ``share`` of all records, with their record counts.
 
-    One pass over the input: a partial aggregation per IP (which absorbs a hot
-    address map-side) runs once, counting all records through an observation
-    on the way, and its result (one row per address) is checkpointed to the
-    shared folder; the threshold is then applied to that table. Counts are
-    exact, which meets the stated error bounds.
+    The input is read once: a partial aggregation per IP (which absorbs a hot address map-side) gives one row per
+    address, which is checkpointed to the shared folder. The total is the sum of those rows, so a rerun of lost tasks
+    cannot change it. Counts are exact, which meets the stated error bounds.
     """
     records = access_records(_lines(spark, tables_dir), keep_line=False).where(F.col("client_ip").isNotNull())
-    obs = Observation("access_client_ips")
     checkpoint_root(spark)
-    per_ip = records.observe(obs, F.count(F.lit(1)).alias("n")).groupBy("client_ip") \
-        .agg(F.count(F.lit(1)).alias("records")).checkpoint()
-    total = int(obs.get["n"])
-    return per_ip.where(F.col("records") >= F.lit(share * total))
+    per_ip = records.groupBy("client_ip").agg(F.count("*").alias("records")).checkpoint()
+    return per_ip.where(F.col("records") >= share * per_ip.select(F.sum("records")).scalar())
 
 
 def access_distinct_subscribers_by_apn(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

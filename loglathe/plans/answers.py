@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglathe.operators.summaries import exact_medians
 from loglathe.plans.common import output_or_scratch
 from loglathe.plans.forum import posts
 from loglathe.session import checkpoint_root
@@ -69,9 +70,11 @@ def answer_times(entries: DataFrame) -> DataFrame:
     waits = questions.join(answers, (F.col("id") == F.col("parent_id")) & (F.col("told") >= F.col("asked"))) \
         .groupBy("id").agg((F.min(F.timestamp_diff("MILLISECOND", F.col("asked"), F.col("told"))) / 1000.0).alias("wait"))
     names = F.array_distinct(F.transform(F.regexp_extract_all("tags", F.lit("<([^<>]+)>"), 1), F.lower))
-    return questions.join(waits, "id", "left").select(F.explode(names).alias("tag"), F.year("asked").alias("year"), "wait") \
-        .groupBy("tag", "year").agg(F.count(F.lit(1)).alias("questions"), F.count("wait").alias("answered"),
-                                    F.median("wait").alias("median_wait"))
+    tagged = questions.join(waits, "id", "left").select(
+        F.explode(names).alias("tag"), F.year("asked").alias("year"), "wait").checkpoint()
+    counts = tagged.groupBy("tag", "year").agg(F.count(F.lit(1)).alias("questions"), F.count("wait").alias("answered"))
+    medians = exact_medians(tagged, ["tag", "year"], "wait").withColumnRenamed("median", "median_wait")
+    return counts.join(medians, ["tag", "year"], "left")
 
 
 def tag_answer_times(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from loglathe.operators.nesting import attach, children_by_parent
 from loglathe.operators import ordering
 from loglathe.operators.ordering import dense_index, top_k
 from loglathe.operators.summaries import histogram, histogram_median_stddev, median_stddev
-from loglathe.plans.common import output_or_scratch, write_split_outcome
+from loglathe.plans.common import output_or_scratch, write_split_outcome, written_once
 from loglathe.session import checkpoint_root
 from loglathe.sources.tables import read_table
 
@@ -146,8 +146,8 @@ def users_by_access_year(spark: SparkSession, tables_dir: str, output: str | Non
     u = users(spark, tables_dir).where(F.col("last_access_date").isNotNull()) \
         .withColumn("year", F.year("last_access_date"))
     out = output_or_scratch(spark, output, "users_by_year")
-    write_binned(u, F.col("line"), "year", out)
-    return u.select("file_name", "line_no", "year", "id")
+    return write_binned(u.select("file_name", "line_no", "id", "line", "year"), "year", out).select(
+        "file_name", "line_no", "year", "id")
 
 
 TAG_BINS = ["hadoop", "hive", "pig", "hbase"]
@@ -161,8 +161,7 @@ def posts_by_tag_bins(spark: SparkSession, tables_dir: str, output: str | None =
                       F.explode(tag_and_keyword_bins(F.col("tags"), F.col("body"), TAG_BINS, BODY_KEYWORDS))
                       .alias("bin"))
     out = output_or_scratch(spark, output, "post_bins")
-    write_binned(binned, F.col("line"), "bin", out)
-    return binned.select("file_name", "line_no", "bin")
+    return write_binned(binned, "bin", out).select("file_name", "line_no", "bin")
 
 
 def posts_per_owner(p: DataFrame) -> DataFrame:
@@ -248,11 +247,13 @@ def post_comment_nesting(spark: SparkSession, tables_dir: str, output: str | Non
     nested = nest_comments(posts(spark, tables_dir), comments(spark, tables_dir))
     xml = element("post", post_attributes(), comment_xml(F.col("comments")))
     out = output_or_scratch(spark, output, "post_comments.xml")
-    nested.select(xml.alias("value")).write.mode("overwrite").text(out)
-    return nested.select("file_name", "line_no", F.col("id").alias("post_id"), "comments")
+    once = written_once(nested.select("file_name", "line_no", F.col("id").alias("post_id"), "comments",
+                                      xml.alias("value")), "nested-posts")
+    once.select("value").write.mode("overwrite").text(out)
+    return once.drop("value")
 
 
-ANSWER_STRUCT = f"struct<answer_id:bigint,comments:array<{COMMENT_STRUCT}>>"
+ANSWER_STRUCT = f"struct<answer_id:bigint,comments:array<{COMMENT_STRUCT}>,xml:string>"
 
 
 def question_threads(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -261,17 +262,19 @@ def question_threads(spark: SparkSession, tables_dir: str, output: str | None =
     per_post = comment_arrays(comments(spark, tables_dir))
     questions = p.where(F.col("post_type_id") == 1)
     answers = p.where((F.col("post_type_id") != 1) & F.col("parent_id").isNotNull())
-    answers_nested = attach(answers.select("id", "parent_id"), "id", per_post, "comments", COMMENT_STRUCT)
-    by_question = answers_nested.groupBy(F.col("parent_id").alias("_parent")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("id").alias("answer_id"), F.col("comments")))).alias("answers"))
+    answers_nested = attach(answers.drop("line"), "id", per_post, "comments", COMMENT_STRUCT)
+    answer_xml = element("answer", post_attributes(), comment_xml(F.col("comments")))
+    by_question = answers_nested.groupBy(F.col("parent_id").alias("_parent")).agg(F.sort_array(F.collect_list(
+        F.struct(F.col("id").alias("answer_id"), "comments", answer_xml.alias("xml")))).alias("answers"))
     q = attach(questions.drop("line"), "id", per_post, "comments", COMMENT_STRUCT)
     q = attach(q, "id", by_question, "answers", ANSWER_STRUCT)
-    answers_xml = F.array_join(F.transform(F.col("answers"), lambda a: element(
-        "answer", [("Id", a["answer_id"])], comment_xml(a["comments"]))), "")
-    xml = element("question", post_attributes(), F.concat(comment_xml(F.col("comments")), answers_xml))
+    inner = F.concat(comment_xml(F.col("comments")), F.array_join("answers.xml", ""))
+    plain = F.transform("answers", lambda a: F.struct(a["answer_id"].alias("answer_id"), a["comments"].alias("comments")))
+    once = written_once(q.select("file_name", "line_no", F.col("id").alias("question_id"), "comments", plain.alias("answers"),
+                                 element("question", post_attributes(), inner).alias("value")), "question-threads")
     out = output_or_scratch(spark, output, "question_threads.xml")
-    q.select(xml.alias("value")).write.mode("overwrite").text(out)
-    return q.select("file_name", "line_no", F.col("id").alias("question_id"), "comments", "answers")
+    once.select("value").write.mode("overwrite").text(out)
+    return once.drop("value")
 
 
 def anonymized_comments(c: DataFrame, seed: int, partitions: int | None) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loglathe.functions.text import WHITESPACE_CLASS
 from loglathe.functions.time import epoch_to_wall, hour_text
 from loglathe.operators.records import frame_records
 from loglathe.plans.common import output_or_scratch
@@ -37,7 +38,7 @@ def parse_events(records: DataFrame) -> DataFrame:
     each attribute then takes its last occurrence.
     """
     names = "|".join(n.replace("-", "\\-") for n, _ in ATTRIBUTES)
-    line_regex = r"(?dm)^[^\S\n]*(" + names + r") *=([^\n]*)$"
+    line_regex = rf"(?dm)^(?:(?!\n){WHITESPACE_CLASS})*(" + names + r") *=([^\n]*)$"
     found_names = F.regexp_extract_all("record", F.lit(line_regex), 1)
     found_values = F.regexp_extract_all("record", F.lit(line_regex), 2)
     pairs = F.arrays_zip(found_names.alias("n"), found_values.alias("v"))

@@ -97,8 +97,8 @@ def start_radius_sessions(lines: DataFrame, state_path: str, sessions_path: str,
     ``snapshot_every`` batches both tables are snapshotted, so later batches
     read the snapshot plus recent changes, not the whole history.
     """
-    state = UpsertTable(state_path, ["session_id"])
-    sessions = UpsertTable(sessions_path, ["session_id"])
+    state = UpsertTable(state_path, ["session_id"], snapshot_every)
+    sessions = UpsertTable(sessions_path, ["session_id"], snapshot_every)
     spark = lines.sparkSession
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -116,9 +116,6 @@ def start_radius_sessions(lines: DataFrame, state_path: str, sessions_path: str,
         finally:
             merged.unpersist()
             fresh.unpersist()
-        if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
-            state.snapshot(spark, batch_id)
-            sessions.snapshot(spark, batch_id)
     return _start(lines, checkpoint, batch, available_now, name="radius_sessions")
 
 

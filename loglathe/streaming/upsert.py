@@ -11,6 +11,8 @@ changes instead of the whole history.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +24,20 @@ SNAPSHOTS = "_snapshot"
 
 
 class UpsertTable:
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], snapshot_every: int = 20):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.snapshot_every = snapshot_every
 
     def write(self, changes: DataFrame, batch_id: int, deleted=None) -> None:
-        """Write one batch of changed rows; ``deleted`` is a boolean column marking removals."""
+        """Write one batch of changed rows; ``deleted`` is a boolean column marking removals.
+
+        Every ``snapshot_every`` batches a snapshot follows, so that readers never open more folders than that.
+        """
         flag = deleted if deleted is not None else F.lit(False)
         changes.withColumn(DELETED, flag).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        if self.snapshot_every and batch_id % self.snapshot_every == self.snapshot_every - 1:
+            self.snapshot(changes.sparkSession, batch_id)
 
     def _ids(self, spark: SparkSession, folder: str) -> list[int]:
         fs, root = hadoop_fs(spark, folder)
@@ -52,16 +60,15 @@ class UpsertTable:
         snaps = [s for s in self._ids(spark, f"{self.path}/{SNAPSHOTS}") if s < snap_limit]
         base = snaps[-1] if snaps else -1
         batches = [b for b in self._ids(spark, self.path) if base < b < limit]
-        paths = ([f"{self.path}/{SNAPSHOTS}/{BATCH}={base}"] if snaps else []) + \
-            [f"{self.path}/{BATCH}={b}" for b in batches]
-        if not paths:
-            return None
-        frames = [spark.read.parquet(p).withColumn(BATCH, F.lit(int(p.rsplit("=", 1)[1])))
-                  for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        frames = [self._read(spark, self.path, batches)] if batches else []
+        if snaps:
+            frames.append(self._read(spark, f"{self.path}/{SNAPSHOTS}", [base]))
+        return reduce(DataFrame.unionByName, frames) if frames else None
+
+    @staticmethod
+    def _read(spark: SparkSession, root: str, ids: list[int]) -> DataFrame:
+        found = spark.read.option("basePath", root).parquet(*[f"{root}/{BATCH}={i}" for i in ids])
+        return found.withColumn(BATCH, F.col(BATCH).cast("long"))
 
     def latest(self, spark: SparkSession, before: int | None = None, keep_deleted: bool = False,
                keys: DataFrame | None = None, snapshot_before: int | None = None) -> DataFrame | None:

@@ -1,6 +1,8 @@
 """Small hand-built inputs for the tricky semantics of each operator."""
 
 import math
+import random
+import statistics
 
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from loglathe.functions.text import comma_tokens
 from loglathe.operators.joins import equi_join
 from loglathe.operators.ordering import top_k
 from loglathe.operators.records import frame_records
-from loglathe.operators.summaries import histogram, histogram_median_stddev, median_stddev
+from loglathe.operators.summaries import exact_medians, histogram, histogram_median_stddev, median_stddev
 from loglathe.plans import access, forum, radius, telecom
 from loglathe.plans.lines import split_key_value
 
@@ -20,17 +22,13 @@ def lines_df(spark, rows, name="f"):
                                  "file_name string, line_no bigint, line string")
 
 
-def test_sms_mapper_and_reducer_cases(spark):
-    # A made-up message record: id, type 1 (SMS), two invented party numbers, status 6.
-    one = lines_df(spark, ["655209;1;796764372490213;804422938115889;6"])
-    two = lines_df(spark, ["655209;1;796764372490213;804422938115889;6"] * 2)
-
-    def counts(df):
-        fields = F.split(F.col("line"), ";", -1)
-        is_sms = F.coalesce(F.get(fields, 1) == "1", F.lit(False))
-        return {(r[0], r[1]): r[2] for r in df.groupBy(is_sms, F.when(is_sms, F.get(fields, 4))).count().collect()}
-    assert counts(one) == {(True, "6"): 1}
-    assert counts(two) == {(True, "6"): 2}
+def test_sms_records_by_status(spark, tmp_path):
+    # Made-up message records with invented numbers: id; type (1 = SMS); two parties; status.
+    lines = ["17;1;555010001;555010002;3", "17;1;555010001;555010002;3", "18;1;555010003;555010002; 3", "19;2;555010003;;",
+             "20;1;555010001", ""]
+    lines_df(spark, lines).write.parquet(str(tmp_path / "sms_records.parquet"))
+    got = {(r.is_sms, r.status): r.records for r in telecom.sms_status_counts(spark, str(tmp_path)).collect()}
+    assert got == {(True, "3"): 2, (True, " 3"): 1, (True, None): 1, (False, None): 2}
 
 
 def test_cdr_labels(spark):
@@ -53,6 +51,17 @@ def test_state_labels(spark):
     assert got == ["TX", "IN", "Unknown", "Null or Empty", "Null or Empty", "NY"]
 
 
+def test_exact_medians_of_large_groups(spark):
+    rng = random.Random(9)
+    groups = {"even": [rng.random() for _ in range(900)], "odd": [rng.expovariate(1) ** 6 for _ in range(701)],
+              "same": [3.5] * 500, "two": [1.0] * 300 + [2.0] * 300, "few": [5.0, -7.0], "one": [4.0], None: [2.0, 9.0, 1e300],
+              "wide": [-1.7e308, 1.7e308] * 20 + [0.0, 1.0, 2.0], "ties": [float(rng.randrange(6)) for _ in range(1000)], "none": [None]}
+    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double")
+    for most in (10, 1 << 20):
+        got = {r.k: r.median for r in exact_medians(rows.repartition(5), ["k"], "v", most).collect()}
+        assert got == {k: statistics.median(v) for k, v in groups.items() if v != [None]}, most
+
+
 def test_median_and_deviation(spark):
     df = spark.createDataFrame([(0, 1), (0, 2), (0, 3), (0, 10), (1, 5)], "hour int, length int")
     for out in (median_stddev(df, "hour", "length"),

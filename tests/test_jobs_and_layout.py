@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from loglathe.operators.binning import bin_counts
 from loglathe.plans import access, forum, index, lines, radius, telecom
 from loglathe.sources.sinks import read_sequence_file
 
@@ -91,7 +92,8 @@ def test_generator_writes_one_file_per_task(spark, sf001):
 
 def test_bins_are_folders_of_original_lines(spark, sf001):
     out = tempfile.mkdtemp(prefix="job-") + "/apn"
-    counts = access.write_apn_bins(access.access_records(spark.read.parquet(f"{sf001}/access_lines.parquet")), out)
+    access.access_apn_bins(spark, sf001, out)
+    counts = {r.bin: r.records for r in bin_counts(spark, out).collect()}
     want = {r[0]: r[1] for r in access.access_records(spark.read.parquet(f"{sf001}/access_lines.parquet"))
             .groupBy("called_st_id").count().collect()}
     assert counts == want
@@ -99,6 +101,7 @@ def test_bins_are_folders_of_original_lines(spark, sf001):
     forum.users_by_access_year(spark, sf001, years)
     names = sorted(os.path.basename(d) for d in glob.glob(years + "/year=*"))
     assert names and all(n[5:].isdigit() for n in names)
+    assert all(len(glob.glob(f"{years}/{name}/*.parquet")) == 1 for name in names)
     tags = tempfile.mkdtemp(prefix="job-") + "/tags"
     forum.posts_by_tag_bins(spark, sf001, tags)
     assert {os.path.basename(d) for d in glob.glob(tags + "/bin=*")} <= \
@@ -115,7 +118,8 @@ def test_join_and_index_entry_points(spark, sf001):
     want = telecom.subscriber_access_join_anti(spark, sf001)
     assert sorted(map(tuple, spark.read.parquet(out + "/joined").collect()), key=repr) == \
         sorted(map(tuple, want.collect()), key=repr)
-    version = index.index_build_job(spark, f"{sf001}/access_lines.parquet", 3, out + "/index")
+    spark.read.parquet(f"{sf001}/access_lines.parquet").select("line").write.text(out + "/lines")
+    version = index.index_build_job(spark, out + "/lines", 3, out + "/index")
     assert spark.read.parquet(version + "/entries").count() == index.access_index_build(spark, sf001).count()
     bloom = forum.bloom_filter_job(spark, f"{sf001}/word_list.parquet", 1520, 0.01, out + "/bloom")
     assert (bloom.num_bits, bloom.num_hashes) == (14569, 7)

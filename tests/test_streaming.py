@@ -113,6 +113,17 @@ def test_upsert_snapshots_keep_the_same_state(spark):
         [(1, "a"), (2, "b2")]
 
 
+def test_reads_stay_bounded_after_many_batches(spark):
+    path = tempfile.mkdtemp(prefix="upsert-")
+    table = UpsertTable(path, ["k"], snapshot_every=4)
+    for batch in range(11):
+        table.write(spark.createDataFrame([(batch % 3, batch)], "k int, v int"), batch)
+    history = table.history(spark)
+    folders = {os.path.dirname(f) for f in history.inputFiles()}
+    assert len(folders) == 1 + 3
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(0, 9), (1, 10), (2, 8)]
+
+
 def test_hourly_traffic_revises_late_hours_across_restarts(spark):
     import datetime as dt
     landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
