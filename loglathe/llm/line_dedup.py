@@ -55,12 +55,13 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_documents: int =
         exploded.where(F.char_length("line") >= min_chars).withColumn("key", line_key(F.col("line")))
         .where(F.char_length("key") >= min_chars)
         .select(*ROW, "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")), "lines")
-    shared = (hashed.select("h1", "h2", "id_key").distinct().groupBy("h1", "h2")
-              .agg(F.count("*").alias("holders"), F.max("id_key").alias("last"))
-              .where(F.col("holders") >= min_documents))
+    # Stored first, so that the join can split a line that very many documents hold.
+    shared = stored(hashed.select("h1", "h2", "id_key").distinct().groupBy("h1", "h2")
+                    .agg(F.count("*").alias("holders"), F.max("id_key").alias("last"))
+                    .where(F.col("holders") >= min_documents).select("h1", "h2", "last"), "shared-lines")
     dropped = (hashed.join(shared, ["h1", "h2"]).where("id_key <> last").groupBy(*ROW)
                .agg(F.array_sort(F.collect_set("position")).alias("dropped")))
     result = F.struct(without_positions(F.coalesce("doc.text", F.lit("")), F.col("dropped")).alias("kept"),
                       F.size(F.split(F.coalesce("doc.text", F.lit("")), "\n", -1)).cast("long").alias("n_lines"),
-                      F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+                      F.size(F.coalesce("dropped", F.array().cast("array<int>"))).cast("long").alias("n_dropped"))
     return keyed.join(dropped, ROW, "left").select(*others(docs, "lines"), result.alias("lines"))

@@ -42,3 +42,12 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted((r.doc_id or 0, r.lines.n_dropped) for r in drop_shared_lines(docs).collect())
     assert got == [(0, 1), (1, 1), (1, 1), (2, 1), (3, 1), (4, 0)]
     assert drop_shared_lines(documents(spark, [])).count() == 0
+
+
+def test_documents_without_dropped_lines_outside_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = drop_shared_lines(documents(spark, ["one\ntwo", None])).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert [r.lines.n_dropped for r in got] == [0, 0]

@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from loglathe.llm.mixing import highest_quotients, mixed, source_targets, word_count
+from loglathe.llm.mixing import BLOCK, SHARD_BLOCKS, highest_quotients, mixed, source_targets, word_count
 from tests.llm.corpus import ODD_TEXTS, documents
 
 SIZED = "doc_id long, source string, size long"
@@ -71,13 +71,14 @@ def test_every_source_comes_near_its_target(spark):
     weights = spark.createDataFrame([(n, i % 3 + 1) for i, n in enumerate(names)], "source string, weight long")
     got = mixed(sized.repartition(6), weights).collect()
     assert sorted(r.doc_id for r in got) == list(range(len(rows)))
-    taken, target = {}, {}
+    taken, target, shards = {}, {}, {}
     for r in got:
         assert (r.source, r["size"]) == rows[r.doc_id][1:] and 0 <= r.taken <= 3 * r["size"]
         taken[r.source] = taken.get(r.source, 0) + r.taken
         target[r.source] = r.target
+        shards[r.source] = -(-r.source_size // (BLOCK * SHARD_BLOCKS))
     assert len(target) == len(names) and abs(sum(target.values()) - sum(r[2] for r in rows)) < 1
-    assert all(abs(taken[n] - target[n]) <= 200 for n in names)
+    assert max(shards.values()) > 1 and all(abs(taken[n] - target[n]) <= BLOCK * (shards[n] + 1) for n in names)
     assert sorted(map(repr, mixed(sized.repartition(3), weights).collect())) == sorted(map(repr, got))
 
 

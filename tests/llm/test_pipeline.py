@@ -32,3 +32,12 @@ def test_documents_without_any_language_label_stay(spark, tmp_path):
         "doc_id", "text", "cast(null as string) as lang", "source", "n_chars")
     kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 4}
+
+
+def test_columns_named_like_those_of_the_operators_pass_through(spark, tmp_path):
+    texts = [f"{'a line that several made-up documents share, word for word'}\nown {i} {'xyz' * i}" for i in range(6)]
+    names = ["language", "lines", "cut", "marked_id", "row", "label"]
+    docs = documents(spark, texts * 2).selectExpr("*", *[f"doc_id + {i} as {name}" for i, name in enumerate(names)]).checkpoint()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, docs, str(tmp_path)).collect()
+        assert result and all([r[name] for name in names] == [r.doc_id + i for i in range(len(names))] for r in result)
