@@ -17,9 +17,15 @@ from loglathe.llm.substring_dedup import cut_repeated_passages
 from loglathe.llm.tables import read_table, stored
 
 
-def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """``docs`` with new texts and their lengths, in the given columns."""
-    return docs.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as (doc_id, text, row), so that no column of theirs meets one that an operator adds."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+def _with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The documents of ``_packed`` rows with new texts and their lengths."""
+    made = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return rows.select([made.get(name, F.col("row").getField(name)).alias(name) for name in columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,24 +37,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     profiles = language_profiles(docs)
     if not profiles:
         return with_letters(docs)
-    named = identify_language(docs, profiles)
-    return named.where(F.col("language.name") != UNKNOWN).select(docs.columns)
+    named = identify_language(_packed(docs), profiles)
+    return named.where(F.col("language.name") != UNKNOWN).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines of at least 40 characters that five or more documents share, but for their last holder."""
-    return _with_text(drop_shared_lines(docs), F.col("lines.kept"), docs.columns)
+    return _with_text(drop_shared_lines(_packed(docs)), F.col("lines.kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group whose shingles overlap by 80 % or more."""
-    return without_near_duplicates(docs, percent=80)
+    return without_near_duplicates(_packed(docs), percent=80).select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 13 or more words that an earlier document holds; other texts stay as they are."""
     text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept")).otherwise(F.col("text"))
-    return _with_text(cut_repeated_passages(docs), text, docs.columns)
+    return _with_text(cut_repeated_passages(_packed(docs)), text, docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
