@@ -2,8 +2,8 @@
 
 The documents of a source are laid end to end in shards and cut into blocks of equally many words. The blocks of the
 mix go to the sources, and those of a source to its shards, to the highest quotients votes / (2 k + 1) for the
-k-th block. A shard then repeats all its blocks as often as its quota allows and takes the remainder from blocks
-chosen by a seeded hash.
+k-th block. A shard then repeats all its blocks as often as its quota allows and takes the remainder from blocks chosen
+by a seeded hash. Quotas count in the source's own blocks, of which the last one of a shard may be short.
 """
 
 from __future__ import annotations
@@ -72,19 +72,20 @@ def mixed(sized: DataFrame, weights: DataFrame, max_repeats: int = 3, block: int
     docs = sized.select("doc_id", "source", "size")
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size")).alias("s")
     recipe = sizes.join(weights.alias("w"), F.expr("s.source <=> w.source")).select("s.*", "w.weight")
-    targets = source_targets(recipe, max_repeats).withColumn("party", F.col("source")).withColumn(
-        "seats", F.round(F.sum("source_size").over(Window.partitionBy()) / block).cast("long"))
-    targets = highest_quotients(targets, ["seats"], "target", "seats", "blocks").drop("party", "seats", "weight")
-
-    key = F.xxhash64(F.lit(seed), "doc_id", "size")
-    shards = F.ceil(F.col("t.source_size") / (block * SHARD_BLOCKS))
-    placed = docs.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source")).select(
-        "d.*", "t.source_size", "t.target", "t.blocks", F.pmod(key, F.greatest(shards, F.lit(1))).alias("shard"))
-    parties = placed.groupBy("source", "shard", "blocks").agg(F.sum("size").alias("words")).withColumn(
-        "party", F.col("shard"))
-    quotas = highest_quotients(parties, ["source", "blocks"], "words", "blocks", "quota")
-    own = F.ceil(F.col("words") / block)
-    quotas = quotas.withColumn("own", own).withColumn("quota", F.least("quota", own * max_repeats)).where("own > 0")
+    shards = F.greatest(F.ceil(F.col("t.source_size") / (block * SHARD_BLOCKS)), F.lit(1))
+    placed = docs.alias("d").join(source_targets(recipe, max_repeats).alias("t"), F.expr("d.source <=> t.source")).select(
+        "d.*", "t.source_size", "t.target", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), shards).alias("shard"))
+
+    parties = (placed.groupBy("source", "source_size", "target", "shard").agg(F.ceil(F.sum("size") / block).alias("own"))
+               .where("own > 0").withColumn("party", F.col("shard")))
+    sources = parties.groupBy("source", "source_size", "target").agg(F.sum("own").alias("own")).select(
+        "source", F.col("source").alias("party"), (F.col("target") * F.col("own") / F.col("source_size")).alias("wanted"))
+    sources = sources.withColumn("seats", F.round(F.sum("wanted").over(Window.partitionBy())).cast("long"))
+    won = highest_quotients(sources, ["seats"], "wanted", "seats", "blocks").alias("w")
+    parties = parties.alias("p").join(won, F.expr("p.source <=> w.source")).select(
+        "p.source", "p.shard", "p.party", "p.own", "w.blocks")
+    quotas = highest_quotients(parties, ["source", "blocks"], "own", "blocks", "quota").withColumn(
+        "quota", F.least(F.col("quota"), F.col("own") * max_repeats))
 
     def draw(number: Column) -> Column:
         return F.xxhash64(F.lit(seed), F.col("source"), F.col("shard"), number)
