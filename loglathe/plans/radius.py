@@ -38,7 +38,8 @@ def parse_events(records: DataFrame) -> DataFrame:
     each attribute then takes its last occurrence.
     """
     names = "|".join(n.replace("-", "\\-") for n, _ in ATTRIBUTES)
-    line_regex = rf"(?dm)^(?:(?!\n){WHITESPACE_CLASS})*(" + names + r") *=([^\n]*)$"
+    blank = WHITESPACE_CLASS.replace(r"\s", r" \t\x0b\f\r")  # without the newline
+    line_regex = rf"(?dm)^{blank}*+(" + names + r") *=([^\n]*)$"
     found_names = F.regexp_extract_all("record", F.lit(line_regex), 1)
     found_values = F.regexp_extract_all("record", F.lit(line_regex), 2)
     pairs = F.arrays_zip(found_names.alias("n"), found_values.alias("v"))
