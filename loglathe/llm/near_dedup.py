@@ -7,18 +7,17 @@ estimate high similarities closely, which leaves few false candidates of the ban
 only group documents; links are then decided on the full sets.
 
 Groups come from comparing every set of a band bucket with one other. Where a bucket then still holds several
-groups, all sketches of different groups in it are compared, so that close copies are found inside a large
-family of looser ones. Buckets too large for one task are first split by further bands.
+groups, all sketches of different groups in it are compared, and groups with near sketches are joined.
 
-Within a group, only sets that share one of their rarest shingles and are not connected yet are
-compared. A group too large for one task is first compared with one of its members in parallel; by the
-triangle inequality of the Jaccard distance a member stays only while it may still link to one that is
-not connected yet.
+Within a group, only sets that share one of their rarest shingles and are not connected yet are compared. A group too
+large for one task is first compared with two of its members in parallel; by the triangle inequality of the Jaccard
+distance a member stays only while it may still link to one that is not connected yet. If what stays is still too
+large, its rarest shingles are joined across tasks, and longer sketches choose the pairs to confirm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,11 +37,16 @@ SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 8
 #: How far the sketch estimate of a linked pair may fall below the threshold: four standard errors.
 SLACK = 0.16
-#: Shingles of a group that one task compares; larger groups are compared with one member at a time.
+#: Shingles of a group that one task compares; larger groups are compared in parallel.
 GROUP_SHINGLES = 1 << 20
-#: Sets of a bucket whose sketches one task compares; larger buckets are split, by so many bands in all at most.
+#: Members with which a large group is compared before its rarest shingles are joined.
+PIVOTS = 2
+#: Sets of a bucket whose sketches one task compares; a larger bucket makes one group.
 BUCKET_SETS = 1 << 14
-SHARED_BANDS = 4
+#: Longer sketches for large groups, and their four standard errors.
+FINE_SAMPLES, FINE_WORDS, FINE_SLACK = 1024, 16, 0.08
+#: Members that tell which shingles are common in a large group, and how many of those are put in order.
+TELLING_MEMBERS, COMMON_SHINGLES = 16, 1 << 16
 SLICE_BYTES = 8 << 20
 
 SKETCHES = "doc_id long, text_id long, n_shingles long, set_id long, bands array<long>, sketch array<long>"
@@ -69,25 +73,25 @@ def hash_of(values: np.ndarray) -> np.uint64:
     return mixed(np.sum(mixed(values + mixed(places)), keepdims=True) + np.uint64(len(values)))[0]
 
 
-@lru_cache(maxsize=1)
-def _permutations() -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.random.default_rng(11).integers(0, 1 << 64, (2, SAMPLES), np.uint64) | np.uint64(1))
+@lru_cache(maxsize=2)
+def _permutations(samples: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.random.default_rng(11).integers(0, 1 << 64, (2, samples), np.uint64) | np.uint64(1))
 
 
-def minhashes(values: np.ndarray) -> np.ndarray:
+def minhashes(values: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
     """The least value of a set under each of the random permutations."""
-    flips, factors = _permutations()
-    least = np.full(SAMPLES, np.iinfo(np.uint64).max)
+    flips, factors = _permutations(samples)
+    least = np.full(samples, np.iinfo(np.uint64).max)
     for begin in range(0, len(values), 512):
         part = (values[begin:begin + 512, None] ^ flips) * factors
         np.minimum(least, part.min(axis=0), out=least)
     return least
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parity of the (permutation, sample) pairs that hash to each bit."""
-    bits = mixed(samples + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(64 * SKETCH_WORDS)
-    odd = np.bincount(bits.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+def odd_sketch(samples: np.ndarray, size: int = SKETCH_WORDS) -> np.ndarray:
+    """Parity of the (permutation, sample) pairs that hash to each bit of ``size`` 64-bit words."""
+    bits = mixed(samples + np.arange(len(samples), dtype=np.uint64)) % np.uint64(64 * size)
+    odd = np.bincount(bits.astype(np.int64), minlength=64 * size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -117,11 +121,12 @@ def estimated_similarity(one: str, other: str) -> Column:
     return 1 + F.log(F.greatest(1 - 2 * differing / size, F.lit(1e-9))) * size / (4.0 * SAMPLES)
 
 
-def candidate_groups(sketches: DataFrame, threshold: float) -> DataFrame:
+def candidate_groups(sketches: DataFrame, threshold: float, most: int = BUCKET_SETS) -> DataFrame:
     """(node, component) of the shingle sets that may link, joined through bands and sketches.
 
     In every bucket of a band all sets are compared with its first. A few bands connect most members of large groups;
-    all bands then only bring up pairs that are not connected yet.
+    all bands then only bring up pairs that are not connected yet. Last, groups with near sketches in one bucket
+    are joined.
     """
     known = sketches.where("set_id is not null")
     sketch = known.select("set_id", "sketch").dropDuplicates(["set_id"])
@@ -139,55 +144,53 @@ def candidate_groups(sketches: DataFrame, threshold: float) -> DataFrame:
                       .where(estimated_similarity("one", "other") >= threshold - SLACK).select("a", "b"), "near")
         links = near if links is None else links.union(near)
         groups = connected_components(links)
-    return groups
+    return connected_components(links.union(links_between_groups(sketches, groups, threshold, most)))
 
 
-def most_differing_bits(similarity: float) -> int:
+def most_differing_bits(similarity: float, samples: int = SAMPLES, size: int = SKETCH_WORDS) -> int:
     """The most bits in which two odd sketches differ whose estimated similarity reaches ``similarity``."""
-    size = 64 * SKETCH_WORDS
-    return int(size / 2 * (1 - np.exp((similarity - 1) * 4 * SAMPLES / size)))
+    return int(32 * size * (1 - np.exp((similarity - 1) * samples / (16 * size))))
 
 
-def pairs_across_groups(sketches: DataFrame, groups: DataFrame, threshold: float, most: int = BUCKET_SETS) -> DataFrame:
-    """Pairs (a, b) of sets that share a band and may link, but are in different groups.
+def mixed_buckets(rows: DataFrame) -> DataFrame:
+    """Every ``bucket`` of the rows (bucket, set_id, label) that holds several labels, with its number of ``sets``.
 
-    Buckets of more than ``most`` sets are split by each of the later bands in turn: sets that share several bands
-    stay together. A bucket that is still larger after the last split is compared as it is.
+    Of buckets with the same sets, one is given.
+    """
+    return (rows.groupBy("bucket").agg(F.count("*").alias("sets"), F.min("label").alias("low"), F.max("label").alias("high"),
+                                       F.bit_xor(F.xxhash64("set_id")).alias("members"))
+            .where("low < high").groupBy("sets", "members").agg(F.min_by(F.struct("bucket", "low"), "bucket").alias("one"))
+            .select("one.*", "sets"))
+
+
+def links_between_groups(sketches: DataFrame, groups: DataFrame, threshold: float, most: int = BUCKET_SETS) -> DataFrame:
+    """Links (a, b) that join all groups whose members share a band and have near sketches.
+
+    A bucket gives fewer links than it holds groups. In one of more than ``most`` sets all groups are joined without
+    comparing sketches: a group only says which sets are to be compared in full, so no link is lost.
     """
     limit = most_differing_bits(threshold - SLACK)
 
     def near(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, labels, bits = rows.set_id.to_numpy(), rows.label.to_numpy(), np.stack(rows.sketch).view(np.uint64)
-        found = [np.empty((0, 2), np.int64)]
-        for one in range(len(ids) - 1):
-            differing = np.bitwise_count(bits[one + 1:] ^ bits[one]).sum(axis=1, dtype=np.int64)
-            others = ids[one + 1:][(differing <= limit) & (labels[one + 1:] != labels[one])]
-            if len(others):
-                found.append(np.column_stack([np.minimum(others, ids[one]), np.maximum(others, ids[one])]))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+        labels, bits, found = rows.label.to_numpy(copy=True), np.stack(rows.sketch).view(np.uint64), []
+        for one in range(len(labels) - 1):
+            apart = one + 1 + np.flatnonzero(labels[one + 1:] != labels[one])
+            differing = np.bitwise_count(bits[apart] ^ bits[one]).sum(axis=1, dtype=np.int64)
+            for other in np.unique(labels[apart[differing <= limit]]):
+                found.append((labels[one], other))
+                labels[labels == other] = labels[one]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     known = stored(sketches.where("set_id is not null").select("set_id", "bands", "sketch").dropDuplicates(["set_id"])
                    .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                    .select("set_id", F.coalesce("component", "set_id").alias("label"), "bands", "sketch"), "known")
-    rows, pairs = known.select("set_id", "label", F.posexplode("bands").alias("at", "bucket")), None
-    for shared in range(1, SHARED_BANDS + 1):
-        # The two sets of an unsplit bucket of two were compared when the groups were made.
-        mixed = stored(rows.groupBy("bucket").agg(
-            F.count("*").alias("sets"), F.min("label").alias("low"), F.max("label").alias("high"),
-            F.bit_xor(F.xxhash64("set_id")).alias("members")).where(f"low < high and sets > {2 if shared == 1 else 1}"), "mixed")
-        large = mixed.where(F.col("sets") > most)
-        split = shared < SHARED_BANDS and not large.isEmpty()
-        whole = (mixed.where(F.col("sets") <= most) if split else mixed).groupBy("sets", "members").agg(
-            F.min("bucket").alias("bucket"))
-        part = (rows.join(whole, "bucket").select("bucket", "set_id", "label").join(known.select("set_id", "sketch"), "set_id")
-                .groupBy("bucket").applyInPandas(near, "a long, b long"))
-        pairs = part if pairs is None else pairs.union(part)
-        if not split:
-            return pairs.distinct()
-        later = rows.join(large.select("bucket"), "bucket").join(known.select("set_id", "bands"), "set_id").select(
-            "set_id", "label", "at", "bucket", F.posexplode("bands").alias("next", "band")).where("next > at")
-        rows = stored(later.select("set_id", "label", F.col("next").alias("at"), F.xxhash64("bucket", "band").alias("bucket")),
-                      "split")
+    rows = known.select("set_id", "label", F.explode("bands").alias("bucket"))
+    # The two sets of a bucket of two were compared when the groups were made.
+    buckets = stored(mixed_buckets(rows).where("sets > 2"), "buckets")
+    compared = (rows.join(buckets.where(F.col("sets") <= most).select("bucket"), "bucket")
+                .join(known.select("set_id", "sketch"), "set_id").groupBy("bucket").applyInPandas(near, "a long, b long"))
+    crowded = rows.join(buckets.where(F.col("sets") > most).select("bucket", "low"), "bucket").select("label", "low")
+    return compared.union(crowded).distinct()
 
 
 def full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -261,11 +264,89 @@ def links_within(ids: list[int], sets: list[np.ndarray], percent: int) -> list[t
     return links
 
 
+def common_shingles(sets: DataFrame) -> DataFrame:
+    """(component, common): the shingles that several of a few members of each group hold, rarest first."""
+
+    def common(rows: pd.DataFrame) -> pd.DataFrame:
+        values, counts = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in rows.shingles]), return_counts=True)
+        order = np.argsort(counts, kind="stable")
+        order = order[counts[order] > 1][-COMMON_SHINGLES:]
+        return pd.DataFrame({"component": rows.component[:1], "common": [values[order].tobytes()]})
+
+    few = sets.groupBy("component", F.pmod(F.xxhash64("set_id"), F.lit(TELLING_MEMBERS))).agg(F.min("set_id").alias("set_id"))
+    return sets.join(few.select("set_id"), "set_id").select("component", "shingles").groupBy("component").applyInPandas(
+        common, "component long, common binary")
+
+
+def first_in_order(values: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """So many shingles of a set, those not in ``common`` first, that two sets of its group that link share one."""
+    place = np.zeros(len(values), np.int64)
+    if len(common):
+        order = np.argsort(common)
+        at = order[np.minimum(np.searchsorted(common, values, sorter=order), len(common) - 1)]
+        place = np.where(common[at] == values, at + 1, 0)
+    return values[np.argsort(place, kind="stable")][:len(values) - -(-percent * len(values) // 100) + 1]
+
+
+def links_across_tasks(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the same sets as all links of their groups, for groups of any size.
+
+    Sets that share one of their rarest shingles meet in a bucket, where longer sketches tell which pairs to confirm:
+    first each set's pair with the bucket's first set, then its closest one, then all that are still not connected.
+    """
+    limit = most_differing_bits(percent / 100 - FINE_SLACK, FINE_SAMPLES, FINE_WORDS)
+
+    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            values = [np.frombuffer(x, np.uint64) for x in rows.shingles]
+            yield pd.DataFrame({
+                "set_id": rows.set_id, "component": rows.component,
+                "sketch": [odd_sketch(minhashes(own, FINE_SAMPLES), FINE_WORDS) for own in values],
+                "rare": [first_in_order(own, np.frombuffer(x, np.uint64), percent).view(np.int64)
+                         for own, x in zip(values, rows.common, strict=True)]})
+
+    def near(turn: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+            ids, labels, bits = rows.set_id.to_numpy(), rows.label.to_numpy(), np.stack(rows.sketch).view(np.uint64)
+            found = [np.empty((0, 3), np.int64)]
+            for one in range(1 if turn == "first" else len(ids)):
+                apart = np.flatnonzero(labels != labels[one])
+                differing = np.bitwise_count(bits[apart] ^ bits[one]).sum(axis=1, dtype=np.int64)
+                apart, differing = apart[differing <= limit], differing[differing <= limit]
+                if turn == "closest" and len(apart):
+                    best = differing.argmin()
+                    found.append(np.array([[ids[one], ids[apart[best]], differing[best]]]))
+                elif len(apart):
+                    found.append(np.column_stack([ids[apart], np.full(len(apart), ids[one]), differing]))
+            return pd.DataFrame(np.concatenate(found), columns=["a", "b", "differing"])
+        return pairs
+
+    known = stored(sets.join(common_shingles(sets), "component").select("component", "set_id", "shingles", "common").mapInPandas(
+        described, "set_id long, component long, sketch array<long>, rare array<long>"), "described")
+    held = known.select("set_id", F.explode("rare").alias("shingle"), "component").select(
+        "set_id", F.xxhash64("component", "shingle").alias("bucket"))
+    labels, links = known.select("set_id", F.col("set_id").alias("label")), None
+    for turn in ("first", "closest", "all"):
+        rows = held.join(labels, "set_id")
+        pairs = (rows.join(mixed_buckets(rows).select("bucket"), "bucket").join(known.select("set_id", "sketch"), "set_id")
+                 .groupBy("bucket").applyInPandas(near(turn), "a long, b long, differing long"))
+        if turn == "all":
+            pairs = pairs.where("a < b").select("a", "b").distinct()
+        else:
+            pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("differing", "b")).alias("b"))
+        found = stored(confirmed_pairs(pairs, sets, percent), "confirmed")
+        links = found if links is None else links.union(found)
+        if turn != "all":
+            labels = known.select("set_id").join(connected_components(links), F.col("set_id") == F.col("node"), "left").select(
+                "set_id", F.coalesce("component", "set_id").alias("label"))
+    return links
+
+
 def confirmed_links(sets: DataFrame, percent: int, most: int = GROUP_SHINGLES) -> DataFrame:
     """Links (a, b) that connect exactly the sets linked directly or through others of their group.
 
-    Groups with at most ``most`` shingles are settled in one task each; of the others, all members are
-    compared with one in parallel, until what remains is small enough or empty.
+    Groups with at most ``most`` shingles are settled in one task each. Of the others, all members are compared with
+    one in parallel, twice at most; what then remains too large is settled by ``links_across_tasks``.
     """
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
@@ -274,14 +355,16 @@ def confirmed_links(sets: DataFrame, percent: int, most: int = GROUP_SHINGLES) -
         return pd.DataFrame(links_within(rows.set_id.tolist(), values, percent), columns=["a", "b"], dtype="int64")
 
     found = None
-    while True:
-        sizes = sets.groupBy("component").agg(F.sum("n").alias("volume"), F.min("set_id").alias("pivot"))
+    for turn in range(PIVOTS + 1):
+        sizes = stored(sets.groupBy("component").agg(F.sum("n").alias("volume"), F.min("set_id").alias("pivot")), "sizes")
         small = sets.join(sizes.where(F.col("volume") <= most).select("component"), "component")
         links = small.groupBy("component").applyInPandas(settle, "a long, b long")
         found = links if found is None else found.union(links)
         large = sizes.where(F.col("volume") > most)
         if large.isEmpty():
             return found
+        if turn == PIVOTS:
+            return found.union(links_across_tasks(sets.join(large.select("component"), "component"), percent))
         pivots = large.join(sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("pivot_set")), "pivot")
         compared = stored(
             sets.join(pivots.select("component", "pivot", "pivot_set"), "component").where("set_id <> pivot")
@@ -293,6 +376,7 @@ def confirmed_links(sets: DataFrame, percent: int, most: int = GROUP_SHINGLES) -
         sets = compared.join(apart, "component").where(
             ~F.col("linked") | (F.col("far") + (1 - percent / 100 + 1e-9) >= F.col("nearest"))).select(
             "component", "set_id", "n", "shingles")
+    return found
 
 
 def labelled(docs: DataFrame, percent: int) -> DataFrame:
@@ -300,13 +384,10 @@ def labelled(docs: DataFrame, percent: int) -> DataFrame:
     source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
     sketches = stored(source.mapInArrow(sketched, SKETCHES), "sketches")
     groups = candidate_groups(sketches, percent / 100)
-    pairs = stored(pairs_across_groups(sketches, groups, percent / 100), "pairs")
-    single = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(groups, "node", "left_anti")
-    groups = groups.union(single.select("node", "node"))
     members = sketches.join(groups, F.col("set_id") == F.col("node")).groupBy("set_id", "component").agg(
         F.min(F.struct("doc_id", "text_id")).alias("member"))
     sets = stored(full_sets(source, members), "sets")
-    labels = connected_components(confirmed_links(sets, percent).union(confirmed_pairs(pairs, sets, percent)))
+    labels = connected_components(confirmed_links(sets, percent))
     return sketches.select("doc_id", "text_id", "n_shingles", "set_id").join(
         labels, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "text_id", "n_shingles", F.coalesce("component", "set_id").alias("label"))
@@ -321,8 +402,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     null ``doc_id`` take part; alone they get a null component and are kept. Rows repeated under one id
     share their fate. An empty table gives an empty result.
     """
-    placed = labelled(docs, percent)
-    first = placed.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("first_id"))
+    placed = stored(labelled(docs, percent), "placed")
+    first = stored(placed.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("first_id")), "first")
     component = F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
     return placed.join(first, "label", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
@@ -337,7 +418,7 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     rows = labelled(docs, percent).where("label is not null").groupBy("label", "doc_id", "text_id").agg(
         F.count("*").alias("copies"))
     rows = stored(rows.withColumn("place", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_id")), "rows")
-    first = rows.groupBy("label").agg(F.min("place").alias("first"))
+    first = stored(rows.groupBy("label").agg(F.min("place").alias("first")), "first")
     marked = stored(rows.join(first, "label").select(
         F.col("doc_id").alias("marked_id"), F.col("text_id").alias("marked_text"), "copies",
         F.col("place").eqNullSafe(F.col("first")).alias("kept")).where("not kept or copies > 1"), "marked")
