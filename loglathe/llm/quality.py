@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.llm.tables import others
@@ -78,11 +78,20 @@ def calibrated(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tu
     return float(weights[0] - scaled @ mean), float(scaled[0]), float(scaled[1])
 
 
+def _sampled_text(most_bytes: int) -> Column:
+    """``text``, or evenly spread pieces of one with over ``most_bytes``: as many as fill that many bytes in ASCII."""
+    pieces = max(2, most_bytes // PIECE)
+    room = F.greatest(F.char_length("text") - PIECE, F.lit(0))
+    spread = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substring(
+        F.col("text"), F.floor(i * room / (pieces - 1)).cast("int") + 1, F.lit(PIECE)))
+    return F.when(F.octet_length("text") <= most_bytes, F.col("text")).otherwise(F.array_join(spread, ""))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_bytes: int = 16_384) -> QualityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 0 or 1).
 
-    At most ``per_class`` labelled documents of each class, chosen by a hash of their id, are read, of which texts over
-    ``most_bytes`` are left out. Half of them fill the dictionaries, the others calibrate. If a class has no
+    At most ``per_class`` labelled documents of each class, chosen by a hash of their id, are read. Of a text over
+    ``most_bytes``, evenly spread pieces stand for the whole. Half of them fill the dictionaries, the others calibrate. If a class has no
     text, all scores equal the share of good labels (0.5 without labels).
     """
     labels = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -92,7 +101,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_
         part = labels.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         chosen = part if chosen is None else chosen.union(part)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .where(F.octet_length("text").between(1, most_bytes)).orderBy("doc_id", "text").collect())
+            .where(F.octet_length("text") > 0).withColumn("text", _sampled_text(most_bytes)).orderBy("doc_id", "text").collect())
     fitting = {q: [r.text for r in rows if r.quality == q][::2] for q in (0, 1)}
     checking = [(r.text, q) for q in (0, 1) for r in [r for r in rows if r.quality == q][1::2]]
     if not fitting[0] or not fitting[1] or len({q for _, q in checking}) < 2:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglathe.llm.tables import others
+
 SLOTS = 4096
 
 
@@ -83,18 +85,22 @@ def sharded(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """``records`` with their ``shard`` and a gapless place ``slot`` in it, from 0.
 
     ``records`` has ``doc_id``, ``size`` and ``virtual_slot``. Places follow the virtual slot, then ``doc_id``
-    and size; equal rows take places of their own in any order. The map must cover all slots that occur.
+    and size; equal rows take places of their own in any order. The map must cover all slots that occur. Other
+    columns pass through, except those named ``shard`` and ``slot``.
     """
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = slot_map.select("virtual_slot", "shard", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("start"))
     within = Window.partitionBy("virtual_slot").orderBy("doc_id", "size")
-    return (records.withColumn("place", F.row_number().over(within) - 1)
-            .join(F.broadcast(starts), "virtual_slot")
-            .withColumn("slot", (F.col("start") + F.col("place")).cast("long")).drop("start", "place"))
+    placed = records.select("virtual_slot", F.struct("*").alias("doc"), (F.row_number().over(within) - 1).alias("place"))
+    return placed.join(F.broadcast(starts), "virtual_slot").select(
+        *others(records, "shard", "slot"), "shard", (F.col("start") + F.col("place")).cast("long").alias("slot"))
 
 
 def write_shards(docs: DataFrame, slot_map: DataFrame, path: str, slots: int = SLOTS) -> None:
-    """Write ``docs`` as one folder ``shard=N`` per shard; large shards are written by several tasks."""
-    placed = docs.withColumn("virtual_slot", virtual_slot(slots)).join(
-        F.broadcast(slot_map.select("virtual_slot", "shard")), "virtual_slot").drop("virtual_slot")
+    """Write ``docs`` as one folder ``shard=N`` per shard; large shards are written by several tasks.
+
+    A column of ``docs`` named ``shard`` is left out.
+    """
+    placed = docs.select(F.struct("*").alias("doc"), virtual_slot(slots).alias("virtual_slot")).join(
+        F.broadcast(slot_map.select("virtual_slot", "shard")), "virtual_slot").select(*others(docs, "shard"), "shard")
     placed.hint("rebalance", F.col("shard")).write.partitionBy("shard").parquet(path)

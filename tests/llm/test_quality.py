@@ -1,4 +1,5 @@
 import os
+import random
 
 from loglathe.llm.quality import fit_quality, score_quality
 from loglathe.llm.tables import read_table
@@ -22,3 +23,12 @@ def test_odd_texts_and_few_or_no_labels(spark):
         scores = [r.quality_score for r in score_quality(docs, model).collect()]
         assert len(scores) == len(ODD_TEXTS) and all(0 <= s <= 1 for s in scores)
     assert score_quality(documents(spark, []), model).count() == 0
+
+
+def test_long_texts_are_learned_from(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"{'good' if i % 2 else 'bad'}{rng.randrange(300)}" for _ in range(5000)) for i in range(40)]
+    docs = documents(spark, texts)
+    model = fit_quality(docs, spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, quality int"))
+    scores = {r.doc_id: r.quality_score for r in score_quality(docs.where("doc_id >= 30"), model).collect()}
+    assert all((score > 0.5) == (i % 2 == 1) for i, score in scores.items())

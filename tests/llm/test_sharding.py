@@ -47,5 +47,11 @@ def test_odd_rows_and_written_shards(spark, tmp_path):
     assert sharded(placed, slot_map).count() == 6
     write_shards(docs, slot_map, str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards")).count() == 6
+    clashing = docs.selectExpr("*", "7 as shard", "8 as start", "9 as place", "10 as virtual_slot")
+    write_shards(clashing, slot_map, str(tmp_path / "clashing"))
+    written = spark.read.parquet(str(tmp_path / "clashing")).collect()
+    assert len(written) == 6 and all((r.start, r.place, r.virtual_slot) == (8, 9, 10) and r.shard in (0, 1) for r in written)
+    extra = sharded(placed.selectExpr("*", "7 as shard", "8 as start", "9 as place", "10 as slot"), slot_map).collect()
+    assert len(extra) == 6 and all((r.start, r.place) == (8, 9) and r.shard in (0, 1) and r.slot < 6 for r in extra)
     none = records(documents(spark, []))
     assert sharded(none, balanced_map(slot_loads(none), 2)).count() == 0
