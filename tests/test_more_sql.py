@@ -1,3 +1,6 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from loglathe.plans import index, lines, telecom
@@ -19,9 +22,19 @@ CASES = [
 ]
 
 
+def access_files(tables: str, root: Path) -> str:
+    """The access lines as the folder of text files that they stand for."""
+    lines = pq.read_table(f"{tables}/access_lines.parquet").to_pandas().sort_values("line_no")
+    for name, rows in lines.groupby("file_name"):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes("".join(line + "\n" for line in rows["line"]).encode())
+    return str(root)
+
+
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_sql(spark, request, which, module, name):
+def test_matches_sql(spark, request, tmp_path, which, module, name):
     tables = request.getfixturevalue(which)
     sql = getattr(module, name.upper() + "_SQL")
-    assert_same(getattr(module, name)(spark, tables), duck(tables), sql)
+    source = access_files(tables, tmp_path) if name == "access_indexed_lookup" else tables
+    assert_same(getattr(module, name)(spark, source), duck(tables), sql)
