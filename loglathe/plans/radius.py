@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loglathe.functions.staging import with_evaluated_once
 from loglathe.functions.text import WHITESPACE_CLASS
 from loglathe.functions.time import epoch_to_wall, hour_text
 from loglathe.operators.records import frame_records
@@ -34,24 +35,25 @@ def radius_records(lines: DataFrame, max_bytes: int | None = None) -> DataFrame:
 def parse_events(records: DataFrame) -> DataFrame:
     """Ten attributes per record; last repeat wins, blanks removed, quotes kept.
 
-    One regex pass collects every known ``Name = value`` line of the record;
-    each attribute then takes its last occurrence.
+    Every known ``Name = value`` line of the record is collected first; each
+    attribute then takes its last occurrence. A record is parsed once, however
+    many filters follow.
     """
     names = "|".join(n.replace("-", "\\-") for n, _ in ATTRIBUTES)
     blank = WHITESPACE_CLASS.replace(r"\s", r" \t\x0b\f\r")  # without the newline
     line_regex = rf"(?dm)^{blank}*+(" + names + r") *=([^\n]*)$"
     found_names = F.regexp_extract_all("record", F.lit(line_regex), 1)
-    found_values = F.regexp_extract_all("record", F.lit(line_regex), 2)
-    pairs = F.arrays_zip(found_names.alias("n"), found_values.alias("v"))
-    staged = records.select("file_name", "line_no", pairs.alias("_kv"))
+    found_values = F.transform(F.regexp_extract_all("record", F.lit(line_regex), 2),
+                               lambda v: F.regexp_replace(v, r"(?U)\s", ""))
 
-    def last(name: str) -> Column:
-        hit = F.filter("_kv", lambda kv: kv["n"] == F.lit(name))
-        raw = F.try_element_at(hit, F.lit(-1))["v"]
-        clean = F.regexp_replace(raw, r"(?U)\s", "")
-        return F.when(clean != F.lit(""), clean)
+    def last(pairs: Column, name: str) -> Column:
+        return F.try_element_at(F.filter(pairs, lambda kv: kv["n"] == F.lit(name)), F.lit(-1))["v"]
 
-    parsed = staged.select("file_name", "line_no", *[last(n).alias(c) for n, c in ATTRIBUTES])
+    found = F.transform(F.array(F.arrays_zip(found_names.alias("n"), found_values.alias("v"))),
+                        lambda pairs: F.struct(*[last(pairs, n).alias(c) for n, c in ATTRIBUTES]))
+    staged = with_evaluated_once(records, found[0], "_found", ["file_name", "line_no"])
+    parsed = staged.select("file_name", "line_no", *[F.when(F.col("_found")[c] != F.lit(""), F.col("_found")[c]).alias(c)
+                                                     for _, c in ATTRIBUTES])
     return parsed.where(F.col("session_id").isNotNull())
 
 

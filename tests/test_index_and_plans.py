@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from loglathe.operators import indexing
-from loglathe.plans import telecom
+from loglathe.plans import radius, telecom
 from loglathe.sources import text_files
 
 from tests.plan_tools import names, scan_metric
@@ -129,3 +129,15 @@ def test_copartition_puts_equal_keys_in_equal_buckets(spark, sf001):
         assert 0 <= r["bucket"] < 10
         by_key.setdefault(r["join_key"], set()).add(r["bucket"])
     assert all(len(b) == 1 for b in by_key.values())
+
+
+def test_radius_records_are_parsed_once_under_filters(spark):
+    # A made-up accounting record; the last Calling-Station-Id is blank.
+    text = "\n".join(["\tAcct-Status-Type = Start", " Event-Timestamp = 1 0", "\tAcct-Session-Id = s1", "\tAcct-Session-Id = s 2",
+                      "\tCalling-Station-Id = 99", "\tCalling-Station-Id = "])
+    records = spark.range(1).select(F.lit("nas/1").alias("file_name"), F.col("id").alias("line_no"),
+                                    F.concat(F.lit(text), F.lit("\nend"), F.col("id")).alias("record")).persist()
+    events = radius.filter_events(radius.parse_events(records), "all", None, 0, 100)
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 2
+    row = events.first()
+    assert (row["session_id"], row["event_timestamp"], row["msisdn"], row["ip"]) == ("s2", "10", None, None)
